@@ -19,8 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans.layers import quote
-from strata.session import checkpoint_root
+from strata.session import checkpoint_root, overwrite_partitions
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -57,8 +56,8 @@ def merge_latest(
     merged = latest_per_key(current.unionByName(incoming.select(*columns)), keys, order).select(*columns)
     merged = merged.checkpoint(eager=True)
     if partition_by:
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+        overwrite_partitions(merged, table)
     else:
         merged.write.mode("overwrite").insertInto(table)
-    spark.sql(f"REFRESH TABLE {quote(table)}")
+        spark.catalog.refreshTable(table)
     return spark.table(table)

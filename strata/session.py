@@ -9,6 +9,7 @@ invented here, so every executor sees the same place.
 from __future__ import annotations
 
 import tempfile
+from contextlib import contextmanager
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,3 +39,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name below the checkpoint root for one run's files."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set a SQL setting for the duration of a block, then restore it."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def overwrite_partitions(df, table: str) -> None:
+    """Replace only the partitions of ``table`` that ``df`` holds rows for."""
+    spark = df.sparkSession
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        df.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
+    spark.catalog.refreshTable(table)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.upsert import merge_latest
+from strata.session import overwrite_partitions
 from strata.plans import meter
 from strata.plans.documents import book_fields, book_records, parse_kind, stock_records, stock_symbol
 from strata.functions.text import SIGNED_DECIMAL, blank_to_null, number_or_null, wall_clock
@@ -58,8 +59,7 @@ def _append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     if not spark.catalog.tableExists(table):
         out.write.mode("overwrite").format("parquet").partitionBy("batch_id").saveAsTable(table)
     else:
-        cols = spark.table(table).columns
-        out.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+        overwrite_partitions(out, table)
 
 
 def _quarantine_rows(batch: DataFrame, kind: str) -> DataFrame:
@@ -156,9 +156,7 @@ def daily_usage_batch(batch: DataFrame, batch_id: int, latest_table: str, usage_
             "overwrite"
         ).format("parquet").partitionBy("day").saveAsTable(usage_table)
     else:
-        cols = spark.table(usage_table).columns
-        usage.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(usage_table)
-        spark.sql(f"REFRESH TABLE `{usage_table}`")
+        overwrite_partitions(usage, usage_table)
 
 
 def meter_daily_usage_stream(spark: SparkSession, folder: str, usage_table: str, checkpoint: str) -> DataFrame:
