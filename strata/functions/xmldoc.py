@@ -23,7 +23,7 @@ exactly as written and element text untrimmed (callers trim).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,25 +99,25 @@ def wrapped_schema(root_tag: str, root_type: T.DataType) -> T.StructType:
     )
 
 
-def parse_document(xml: Column | str, root_tag: str, root_type: T.DataType) -> Column:
-    """Check and parse one XML document per row.
-
-    Returns a struct column with fields:
-
-    * ``ok``: the text is a well-formed document with exactly one root element.
-    * ``reason``: NULL when ok, ``'empty'`` for empty or blank text, else ``'malformed'``.
-    * ``root_tag``: the root element's name when ok.
-    * ``root``: the root element typed by ``root_type`` when ok and its name is
-      ``root_tag``, else NULL.
-    """
+def _raw_parts(xml: Column, root_tag: str, root_type: T.DataType) -> Column:
+    """The expensive parts of the verdict: one ``from_xml`` and the anchored regexes."""
     body = strip_declaration(xml)
     parsed = F.from_xml(
         F.concat(F.lit(f"<{WRAPPER_TAG}>"), body, F.lit(f"</{WRAPPER_TAG}>")),
         wrapped_schema(root_tag, root_type),
         XML_OPTIONS,
     )
-    first = F.regexp_extract(body, _FIRST_TAG, 1)
-    last_inside = F.reverse(F.regexp_extract(F.reverse(body), _LAST_TAG_REVERSED, 1))
+    return F.struct(
+        parsed.alias("p"),
+        F.regexp_extract(body, _FIRST_TAG, 1).alias("first"),
+        F.reverse(F.regexp_extract(F.reverse(body), _LAST_TAG_REVERSED, 1)).alias("last_inside"),
+        is_blank(xml).alias("blank"),
+    )
+
+
+def _verdict(parts: Column, root_tag: str) -> Column:
+    """Verdict, reason, root tag and typed root from the parsed parts."""
+    parsed, first, last_inside = parts["p"], parts["first"], parts["last_inside"]
     closes_root = F.regexp_replace(last_inside, r"\s+$", "") == F.concat(F.lit("/"), first)
     self_closed_root = last_inside.endswith("/") & (
         F.regexp_extract(last_inside, r"^([^\s/]+)", 1) == first
@@ -131,10 +131,40 @@ def parse_document(xml: Column | str, root_tag: str, root_type: T.DataType) -> C
         & (n_named_roots == expected_roots)
     )
     ok = F.coalesce(ok, F.lit(False))
-    reason = F.when(ok, F.lit(None).cast("string")).when(is_blank(xml), "empty").otherwise("malformed")
+    reason = F.when(ok, F.lit(None).cast("string")).when(parts["blank"], "empty").otherwise("malformed")
     return F.struct(
         ok.alias("ok"),
         reason.alias("reason"),
         F.when(ok, first).alias("root_tag"),
         F.when(ok & (first == root_tag), parsed[root_tag][0]).alias("root"),
     )
+
+
+def parse_document(xml: Column | str, root_tag: str, root_type: T.DataType) -> Column:
+    """Check and parse one XML document per row, as a single column expression.
+
+    Returns a struct column with fields:
+
+    * ``ok``: the text is a well-formed document with exactly one root element.
+    * ``reason``: NULL when ok, ``'empty'`` for empty or blank text, else ``'malformed'``.
+    * ``root_tag``: the root element's name when ok.
+    * ``root``: the root element typed by ``root_type`` when ok and its name is
+      ``root_tag``, else NULL.
+
+    Prefer ``parse_documents`` in pipelines: as a plain expression the
+    optimizer may inline the parse into each place that reads a field.
+    """
+    return _verdict(_raw_parts(_c(xml), root_tag, root_type), root_tag)
+
+
+def parse_documents(
+    df: DataFrame, root_tag: str, root_type: T.DataType, keep: list[str] | tuple[str, ...], xml: str = "xml", name: str = "doc"
+) -> DataFrame:
+    """``df``'s ``keep`` columns plus the ``parse_document`` struct as ``name``.
+
+    The parse runs inside a one-row generator, which the optimizer treats as a
+    barrier: filters on the verdict and reads of parsed fields stay above it,
+    so each file is parsed exactly once.
+    """
+    parts = df.select(*keep, F.inline(F.array(F.struct(_raw_parts(F.col(xml), root_tag, root_type).alias("_parts")))))
+    return parts.select(*keep, _verdict(F.col("_parts"), root_tag).alias(name))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.fold import fold_case, fold_name
 from strata.functions.text import SIGNED_DECIMAL, UNSIGNED_DECIMAL, blank_to_null, number_or_null, trim_text
-from strata.functions.xmldoc import n_items, parse_document
+from strata.functions.xmldoc import n_items, parse_documents
 from strata.plans import schemas
 from strata.plans.layers import write_table
 from strata.sources.landing import SOURCES, landing_table, resolve_locations, text_profile
@@ -30,9 +30,7 @@ ROOTS = {
 def parse_kind(docs: DataFrame, kind: str) -> DataFrame:
     """Landing rows of one document kind with the ``doc`` verdict and typed root."""
     root, _, root_type = ROOTS[kind]
-    return docs.select(
-        "doc_id", "location", "path", "arrived_at", parse_document("xml", root, root_type).alias("doc")
-    )
+    return parse_documents(docs, root, root_type, ("doc_id", "location", "path", "arrived_at"))
 
 
 def _records(docs: DataFrame, kind: str, name: str, pos: str, extra: list[Column] | None = None) -> DataFrame:
@@ -346,16 +344,9 @@ def _checked(spark: SparkSession, base_dir: str) -> DataFrame:
     frames = []
     for source, table in SOURCES.items():
         root, record, root_type = ROOTS[source]
-        docs = landing_table(spark, base_dir, table)
+        docs = landing_table(spark, base_dir, table).withColumn("source", F.lit(source))
         frames.append(
-            docs.select(
-                F.lit(source).alias("source"),
-                "doc_id",
-                "location",
-                "path",
-                "arrived_at",
-                parse_document("xml", root, root_type).alias("doc"),
-            ).select(
+            parse_documents(docs, root, root_type, ("source", "doc_id", "location", "path", "arrived_at")).select(
                 "source",
                 "doc_id",
                 "location",

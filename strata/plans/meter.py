@@ -21,11 +21,13 @@ from pyspark.sql import types as T
 
 from strata.functions.text import NUMBER_WITH_EXPONENT, number_or_null, trim_text, wall_clock
 from strata.functions.values import follow, render_json, single
-from strata.functions.xmldoc import n_items, parse_document
+from strata.functions.xmldoc import n_items, parse_document, parse_documents
 from strata.plans import schemas
 
 DEFAULT_MEASURE_LIMIT = 2.0
 
+LANDING_KEYS = ("doc_id", "location", "path", "arrived_at")
+
 
 def parse_meter(docs: DataFrame, sets: bool = True, readings: bool = True) -> DataFrame:
     """Landing rows with a ``doc`` struct: verdict, root tag and typed root.
@@ -33,13 +35,7 @@ def parse_meter(docs: DataFrame, sets: bool = True, readings: bool = True) -> Da
     ``sets`` / ``readings`` set to False skip those subtrees while parsing.
     """
     root_type = schemas.meter_root_type(sets, readings)
-    return docs.select(
-        "doc_id",
-        "location",
-        "path",
-        "arrived_at",
-        parse_document("xml", schemas.METER_ROOT, root_type).alias("doc"),
-    )
+    return parse_documents(docs, schemas.METER_ROOT, root_type, LANDING_KEYS)
 
 
 def parse_document_header(xml: Column | str) -> Column:
@@ -49,13 +45,7 @@ def parse_document_header(xml: Column | str) -> Column:
 
 def quarantine(docs: DataFrame) -> DataFrame:
     """Files that are not well-formed XML with one root, with the reason."""
-    checked = docs.select(
-        "doc_id",
-        "location",
-        "path",
-        "arrived_at",
-        parse_document_header("xml").alias("doc"),
-    )
+    checked = parse_meter(docs, sets=False)
     return checked.where(~F.col("doc.ok")).select(
         "doc_id", "location", "path", "arrived_at", F.col("doc.reason").alias("reason")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import number_or_null, trim_text, utc_instant, utc_offset_text, wall_clock
 from strata.functions.values import follow, object_entries, value_kind
-from strata.functions.xmldoc import n_items
+from strata.functions.xmldoc import n_items, parse_documents
 from strata.plans import meter, schemas
 from strata.plans.layers import write_table
 from strata.sources.landing import landing_table
@@ -294,12 +294,11 @@ def meter_distinct_channels_approx(spark: SparkSession, base_dir: str, rsd: floa
 
 def meter_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files, broken files, bytes and channels per location and arrival day."""
-    docs = _docs(spark, base_dir)
-    parsed = docs.select(
-        "location",
-        F.to_date("arrived_at").alias("arrival_day"),
-        F.octet_length("xml").alias("n_bytes"),
-        meter.parse_document_header("xml").alias("doc"),
+    docs = _docs(spark, base_dir).select(
+        "location", F.to_date("arrived_at").alias("arrival_day"), F.octet_length("xml").alias("n_bytes"), "xml"
+    )
+    parsed = parse_documents(
+        docs, schemas.METER_ROOT, schemas.meter_root_type(False, False), ["location", "arrival_day", "n_bytes"]
     )
     per_group = parsed.groupBy("location", "arrival_day").agg(
         F.count(F.lit(1)).alias("n_files"),
