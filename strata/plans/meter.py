@@ -112,18 +112,30 @@ def flat(chans: DataFrame, subtrees: bool = False) -> DataFrame:
         F.aggregate(sets, F.lit(0), lambda acc, s: acc + F.size(set_readings(s))).cast("int").alias("n_readings"),
     ]
     if subtrees:
-        ctype = schemas.channel_type()
-        for name, path in (
-            ("contig_interval_sets", ["ContiguousIntervalSets"]),
-            ("contig_interval_set", ["ContiguousIntervalSets", "ContiguousIntervalSet"]),
-            ("readings", ["ContiguousIntervalSets", "ContiguousIntervalSet", "Readings"]),
-            ("reading", ["ContiguousIntervalSets", "ContiguousIntervalSet", "Readings", "Reading"]),
-        ):
-            value, vtype = follow(ch, ctype, path)
-            cols.append(F.try_parse_json(render_json(value, vtype)).alias(name))
+        cols.extend(subtree_columns(ch, 4))
     return chans.select(*cols)
 
 
+SUBTREES = ("contig_interval_sets", "contig_interval_set", "readings", "reading")
+_SUBTREE_STEPS = ("ContiguousIntervalSets", "ContiguousIntervalSet", "Readings", "Reading")
+
+
+def subtree_columns(ch: Column, depth: int) -> list[Column]:
+    """The interval-set subtrees of a channel as VARIANT columns, outermost first.
+
+    The outermost subtree is rendered once; the inner ones are VARIANT path
+    steps into it, which give NULL on a list just as the key paths do.
+    """
+    ctype = schemas.channel_type()
+    value, vtype = follow(ch, ctype, [_SUBTREE_STEPS[0]])
+    current = F.try_parse_json(render_json(value, vtype))
+    out = [current.alias(SUBTREES[0])]
+    for name, key in zip(SUBTREES[1:depth], _SUBTREE_STEPS[1:depth]):
+        current = F.try_variant_get(current, f'$["{key}"]', "variant")
+        out.append(current.alias(name))
+    return out
+
+
 def readings(chans: DataFrame) -> DataFrame:
     """Every reading of every interval set of every channel, nothing filtered.
 
@@ -230,14 +242,7 @@ def stage(chans: DataFrame, limit: float = DEFAULT_MEASURE_LIMIT, subtrees: bool
         "doc_id",
         *channel_header(ch),
     ]
-    extra = []
-    if subtrees:
-        for name, path in (
-            ("contig_interval_sets", ["ContiguousIntervalSets"]),
-            ("contig_interval_set", ["ContiguousIntervalSets", "ContiguousIntervalSet"]),
-        ):
-            value, vtype = follow(ch, ctype, path)
-            extra.append(F.try_parse_json(render_json(value, vtype)).alias(name))
+    extra = subtree_columns(ch, 2) if subtrees else []
     b = chans.select(*header, *extra, F.explode(periods).alias("b"), reading_list.alias("reading_list"))
     p = b.select(*b.columns[:-1], F.explode("reading_list").alias("p")).drop("reading_list")
     attrs = F.filter(

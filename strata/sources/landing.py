@@ -17,8 +17,26 @@ SOURCES = {"meter": "meter_docs", "books": "book_docs", "stocks": "stock_docs"}
 
 
 def landing_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landing (or reference) table stored as Parquet under ``base_dir``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read one landing (or reference) table stored as Parquet under ``base_dir``.
+
+    Landing tables of XML text are spread over the cluster when the scan
+    yields fewer splits than there are cores (see ``spread``).
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if "xml" in df.columns else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over at least the default parallelism.
+
+    Compressed XML is small on disk but costly to parse, and a Parquet file
+    splits only at row-group boundaries, so a few large files can leave most
+    cores idle. Many files already give enough splits, and then nothing moves.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
