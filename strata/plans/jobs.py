@@ -5,8 +5,7 @@ and writes, in order:
 
 * raw: one row per record, the record held as one semi-structured (VARIANT)
   value in the one-or-many view;
-* flat: extracted columns, read from the raw layer by path like the original
-  SQL did (books, stocks) or from the typed parse (meter, whose flat layer
+* flat: extracted columns, read from the raw layer by path (books, stocks) or from the typed parse (meter, whose flat layer
   also keeps the interval-set subtrees);
 * stage (meter only): the faithful three-way unnest and filter.
 
@@ -79,7 +78,7 @@ def run_meter_job(
     the returned rows are read from the stage table, which stays.
 
     ``stage_subtrees`` copies the two interval-set subtrees onto every stage
-    row, as the original stage table does. That copy is quadratic in the
+    row, as the classic stage layer does. That copy is quadratic in the
     readings per channel (each of ~100 rows carries all ~100 readings), so it
     is off unless asked for; the flat layer holds the same subtrees once.
     """
@@ -232,8 +231,8 @@ def run_books_job(
 ) -> RunReport:
     """Book catalogs to a raw layer and a flat layer of id, author, title and genre.
 
-    The flat layer is read from the raw layer by path, uncast, like the
-    original SQL (``CATALOG_BOOK['@id']``, ``CATALOG_BOOK:author`` ...).
+    The flat layer is read from the raw layer by path, uncast
+    (``$['@id']``, ``$.author`` ...).
     """
     names = layer_names(base_table, run_time, run_id)
     names.pop("stage")
@@ -323,7 +322,7 @@ def run_stock_job(
 
     The price is the ``#text`` of the price object, so a price element
     without attributes (a bare string in the raw value) gives NULL, as in the
-    original job. It is a double when it is a signed decimal, else NULL.
+    classic stock job. It is a double when it is a signed decimal, else NULL.
     """
     names = layer_names(base_table, run_time, run_id)
     names.pop("stage")

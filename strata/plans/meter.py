@@ -207,9 +207,9 @@ READING_COLUMNS = (
 
 
 def stage(chans: DataFrame, limit: float = DEFAULT_MEASURE_LIMIT, subtrees: bool = False) -> DataFrame:
-    """Stage layer as the original job computes it (faithful, lossy on purpose).
+    """Classic stage layer (faithful to its definition, lossy on purpose).
 
-    The original unnests, per channel, (b) the entries of the interval-set
+    The stage query unnests, per channel, (b) the entries of the interval-set
     value, (p) the items of the readings value and (q) the entries of each
     item, then keeps rows whose entry value is a number below ``limit`` and
     whose ``b`` entry carries a period start. In the one-or-many view this is:

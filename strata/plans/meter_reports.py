@@ -30,7 +30,7 @@ def _channels(spark: SparkSession, base_dir: str, sets: bool = True, readings: b
 def meter_readings(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Every reading of every channel and interval set, with positions, value and status.
 
-    Fixes the losses of the original stage query: a lone reading, two interval
+    Fixes the losses of the classic stage query: a lone reading, two interval
     sets, values of 2 or more and status codes are all handled. When ``table``
     is given the rows are written there and read back.
     """

@@ -5,7 +5,7 @@ import json
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-import reference
+import bruteforce
 import xmltree
 from pyspark.sql import functions as F
 
@@ -20,13 +20,13 @@ def _docs(data_dir, table):
 
 def test_meter_readings_whole_table(spark, data_dir):
     got = sorted(tuple(r) for r in meter_reports.meter_readings(spark, data_dir).collect())
-    assert got == sorted(reference.meter_readings(_docs(data_dir, "meter_docs")))
+    assert got == sorted(bruteforce.meter_readings(_docs(data_dir, "meter_docs")))
 
 
 def test_meter_stage_whole_table(spark, data_dir):
     chans = meter.channels(meter.parse_meter(landing_table(spark, data_dir, "meter_docs")))
     got = sorted(tuple(r) for r in meter.stage(chans).collect())
-    assert got == sorted(reference.meter_stage(_docs(data_dir, "meter_docs")))
+    assert got == sorted(bruteforce.meter_stage(_docs(data_dir, "meter_docs")))
 
 
 def test_meter_raw_json_is_the_one_or_many_value(spark, data_dir):
@@ -37,7 +37,7 @@ def test_meter_raw_json_is_the_one_or_many_value(spark, data_dir):
     expected = {
         (doc_id, pos): xmltree.value(ch)
         for doc_id, xml in _docs(data_dir, "meter_docs")
-        for _, pos, ch in reference.channels(doc_id, xml)
+        for _, pos, ch in bruteforce.channels(doc_id, xml)
     }
     assert got == expected
 
@@ -68,7 +68,7 @@ def test_stock_price_needs_attributes(spark, data_dir):
         for pos, s in enumerate(root.kids("stock")):
             p = s.kids("price")
             text = p[0].text.strip() if p else None
-            expected = float(text) if p and p[0].attrs and text and reference.re.match(r"^[+-]?[0-9]+(\.[0-9]+)?$", text) else None
+            expected = float(text) if p and p[0].attrs and text and bruteforce.re.match(r"^[+-]?[0-9]+(\.[0-9]+)?$", text) else None
             assert got[(doc_id, pos)] == expected
 
 
@@ -86,7 +86,7 @@ def _duck(data_dir):
         (meter_reports.meter_redeliveries, meter_reports.METER_REDELIVERIES_SQL),
     ],
 )
-def test_against_reference_sql(spark, data_dir, job, sql):
+def test_against_sql(spark, data_dir, job, sql):
     got = sorted(tuple(r) for r in job(spark, data_dir).collect())
     expected = sorted(tuple(r) for r in _duck(data_dir).execute(sql).fetchall())
     assert got == expected
@@ -106,11 +106,11 @@ def test_latest_version_rule(spark, data_dir):
     t = pq.read_table(f"{data_dir}/meter_docs.parquet", columns=["doc_id", "arrived_at", "xml"]).to_pydict()
     best = {}
     for doc_id, arrived, xml in zip(t["doc_id"], t["arrived_at"], t["xml"]):
-        for _, pos, ch in reference.channels(doc_id, xml):
-            key = (reference.channel_id(ch), reference.wall(ch.attrs.get("StartDate")))
+        for _, pos, ch in bruteforce.channels(doc_id, xml):
+            key = (bruteforce.channel_id(ch), bruteforce.wall(ch.attrs.get("StartDate")))
             if None in key:
                 continue
             order = (arrived, doc_id, -pos)
             if key not in best or order > best[key][0]:
-                best[key] = (order, (doc_id, pos), bool(any(reference.readings_of(s) for s in reference.sets_of(ch))))
+                best[key] = (order, (doc_id, pos), bool(any(bruteforce.readings_of(s) for s in bruteforce.sets_of(ch))))
     assert chosen == {v[1] for v in best.values() if v[2]}

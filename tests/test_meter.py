@@ -1,6 +1,6 @@
 """Meter jobs against the brute-force reader, on hand-built odd channels."""
 
-import reference
+import bruteforce
 from conftest import landing
 from pyspark.sql import functions as F
 
@@ -40,17 +40,17 @@ DOCS = [
 ]
 
 
-def test_readings_match_reference(spark):
+def test_readings_match_brute_force(spark):
     chans = meter.channels(meter.parse_meter(landing(spark, DOCS)))
     got = sorted(tuple(r) for r in meter.readings(chans).select(*meter.READING_COLUMNS).collect())
-    expected = sorted(reference.meter_readings(DOCS))
+    expected = sorted(bruteforce.meter_readings(DOCS))
     assert got == expected
 
 
-def test_stage_matches_faithful_reference(spark):
+def test_stage_matches_brute_force(spark):
     chans = meter.channels(meter.parse_meter(landing(spark, DOCS)))
     got = sorted(tuple(r) for r in meter.stage(chans).collect())
-    assert got == sorted(reference.meter_stage(DOCS))
+    assert got == sorted(bruteforce.meter_stage(DOCS))
     # Statuses 0 and 1 become measures, 2.5 is lost; a lone reading and two sets give nothing.
     assert sorted(r[5] for r in got if r[0] == 1) == [0.0, 0.5, 1.0]
     assert not [r for r in got if r[0] in (2, 3)]

@@ -1,4 +1,4 @@
-"""A small, independent XML reader used as the brute-force reference in tests.
+"""A small, independent XML reader used as the brute-force check in tests.
 
 It parses one document with the standard library's expat parser and builds a
 plain tree, so the Spark jobs can be checked against straightforward Python.
