@@ -57,6 +57,24 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return tables[0], tables[1]
 
 
+class ByteRanges:
+    """Hashes of any ranges of one array of byte values."""
+
+    def __init__(self, data: np.ndarray):
+        powers, self.inverse = _powers(max(CHUNK, 1 << int(len(data)).bit_length()))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=self.sums[1:])
+
+    def hashes(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The hash of each range [begin, end), its bits not yet spread."""
+        return (self.sums[end] - self.sums[begin]) * self.inverse[begin]
+
+    def grams(self, n: int) -> np.ndarray:
+        """The hashes of all ranges of ``n`` bytes."""
+        found = self.sums[n:] - self.sums[:-n]
+        return found * self.inverse[: len(found)]
+
+
 @dataclass
 class Words:
     """The words of some texts: hashes in order, and where each text's words begin (one entry more than texts)."""
@@ -122,8 +140,4 @@ def words(texts: pa.Array, letters: np.ndarray) -> Words:
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    powers, inverse = _powers(max(CHUNK, 1 << int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((LOWER[data] + np.uint64(1)) * powers[: len(data)], out=sums[1:])
-    hashes = mixed((sums[end] - sums[begin]) * inverse[begin])
-    return Words(hashes, np.searchsorted(begin, starts))
+    return Words(mixed(ByteRanges(LOWER[data]).hashes(begin, end)), np.searchsorted(begin, starts))
