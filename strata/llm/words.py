@@ -77,10 +77,14 @@ class ByteRanges:
 
 @dataclass
 class Words:
-    """The words of some texts: hashes in order, and where each text's words begin (one entry more than texts)."""
+    """The words of some texts: hashes in order, and where each text's words begin (one entry more than texts).
+
+    ``last_bytes`` is a number for each word that stands for its last two bytes.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    last_bytes: np.ndarray | None = None
 
     @property
     def counts(self) -> np.ndarray:
@@ -131,7 +135,7 @@ def words(texts: pa.Array, letters: np.ndarray) -> Words:
     """The words of ``texts``, runs of the bytes in ``letters``, with A-Z in lower case."""
     data, starts = text_bytes(texts)
     if not len(data):
-        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.empty(0, np.int64))
     inside = letters[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -140,4 +144,5 @@ def words(texts: pa.Array, letters: np.ndarray) -> Words:
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(mixed(ByteRanges(LOWER[data]).hashes(begin, end)), np.searchsorted(begin, starts))
+    last = LOWER[data[end - 1]].astype(np.int64) + 256 * LOWER[data[np.maximum(end - 2, begin)]].astype(np.int64)
+    return Words(mixed(ByteRanges(LOWER[data]).hashes(begin, end)), np.searchsorted(begin, starts), last)
