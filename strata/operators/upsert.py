@@ -10,13 +10,18 @@ and rewritten (dynamic partition overwrite); other partitions stay as they
 are. The merged rows are checkpointed into the session's shared checkpoint
 folder before the write, since a table cannot be overwritten by a plan that
 still reads it.
+
+An unpartitioned table is a view over its current version. A merge writes a
+new version and points the view to it in one step once the write is complete,
+so a merge that fails at any point leaves the rows of the one before.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import checkpoint_root, overwrite_partitions
@@ -31,6 +36,29 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return won.select(*keys, *[F.col("_w")[c].alias(c) for c in values])
 
 
+VERSION = "strata.version"
+
+
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The table that holds the current version of ``name``; None if ``name`` is no versioned table."""
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "VIEW":
+        return None
+    found = spark.sql(f"SHOW TBLPROPERTIES {name} ('{VERSION}')").first()
+    return found["value"]
+
+
+def switch_version(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as the next version of ``name``, then make it the current one; ``rows`` may read ``name``."""
+    spark = rows.sparkSession
+    before = current_version(spark, name)
+    version = f"{name}_v{uuid.uuid4().hex[:10]}"
+    rows.write.format("parquet").saveAsTable(version)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{VERSION}' = '{version}') AS SELECT * FROM {version}")
+    if before:
+        spark.sql(f"DROP TABLE IF EXISTS {before}")
+    return spark.table(name)
+
+
 def merge_latest(
     batch: DataFrame,
     table: str,
@@ -40,24 +68,17 @@ def merge_latest(
 ) -> DataFrame:
     """Merge ``batch`` into ``table`` (created when missing) and return the table."""
     spark = batch.sparkSession
-    incoming = latest_per_key(batch, keys, order)
-    if not spark.catalog.tableExists(table):
-        writer = incoming.write.mode("overwrite").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.saveAsTable(table)
-        return spark.table(table)
+    exists = spark.catalog.tableExists(table)
+    if not partition_by:
+        rows = spark.table(table).unionByName(batch.select(*spark.table(table).columns)) if exists else batch
+        return switch_version(latest_per_key(rows, keys, order), table)
     checkpoint_root(spark)
+    incoming = latest_per_key(batch, keys, order).checkpoint(eager=True)
+    if not exists:
+        incoming.write.format("parquet").partitionBy(partition_by).saveAsTable(table)
+        return spark.table(table)
     current = spark.table(table)
-    columns = current.columns
-    if partition_by:
-        touched = incoming.select(partition_by).distinct()
-        current = current.join(touched, partition_by, "left_semi")
-    merged = latest_per_key(current.unionByName(incoming.select(*columns)), keys, order).select(*columns)
-    merged = merged.checkpoint(eager=True)
-    if partition_by:
-        overwrite_partitions(merged, table)
-    else:
-        merged.write.mode("overwrite").insertInto(table)
-        spark.catalog.refreshTable(table)
+    touched = current.join(incoming.select(partition_by).distinct(), partition_by, "left_semi")
+    merged = latest_per_key(touched.unionByName(incoming.select(*current.columns)), keys, order)
+    overwrite_partitions(merged.checkpoint(eager=True), table)
     return spark.table(table)

@@ -14,6 +14,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.upsert import current_version
+
 LAYERS = ("raw", "flat", "stage")
 
 
@@ -38,18 +40,24 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     """Create or replace table ``name`` with ``df`` and return the table as written.
 
     Re-running under the same name replaces the content and schema; nothing
-    is appended. The returned frame reads the table, not the input plan.
+    is appended. The new content is written in full under a name of its own
+    before the old table goes, so a write that fails leaves the old one as it
+    was. The returned frame reads the table, not the input plan.
     """
     spark = df.sparkSession
-    if spark.catalog.tableExists(name):
-        spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    new = unique_name(f"{name}_new")
+    df.write.format("parquet").saveAsTable(new)
+    drop_tables(spark, [name])
+    spark.sql(f"ALTER TABLE {quote(new)} RENAME TO {quote(name)}")
     return spark.table(name)
 
 
 def drop_tables(spark: SparkSession, names: list[str]) -> None:
-    """Drop tables now (idempotent)."""
+    """Drop tables, and versioned tables with their current version, now (idempotent)."""
     for name in names:
+        if version := current_version(spark, name):
+            spark.sql(f"DROP VIEW {quote(name)}")
+            name = version
         spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
 
 

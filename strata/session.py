@@ -61,3 +61,12 @@ def overwrite_partitions(df, table: str) -> None:
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         df.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
     spark.catalog.refreshTable(table)
+
+
+def replace_partition(df, table: str, column: str, value) -> None:
+    """Write ``df`` as the one partition of ``table`` in which ``column`` is ``value``, replacing it if it is there."""
+    rows = df.withColumn(column, value)
+    if df.sparkSession.catalog.tableExists(table):
+        overwrite_partitions(rows, table)
+    else:
+        rows.write.format("parquet").partitionBy(column).saveAsTable(table)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.upsert import merge_latest
-from strata.session import overwrite_partitions
+from strata.session import overwrite_partitions, replace_partition
 from strata.plans import meter
 from strata.plans.documents import book_fields, book_records, parse_kind, stock_records, stock_symbol
 from strata.functions.text import SIGNED_DECIMAL, blank_to_null, number_or_null, wall_clock
@@ -31,8 +31,11 @@ from strata.functions.text import SIGNED_DECIMAL, blank_to_null, number_or_null,
 LANDING_SCHEMA = "doc_id bigint, location string, path string, arrived_at timestamp_ntz, xml string"
 
 
-def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """The landing folder as a stream of landing rows, oldest files first."""
+def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder as a stream of landing rows, oldest files first.
+
+    ``max_files_per_trigger`` bounds a micro-batch; by default one takes all files that wait.
+    """
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -54,12 +57,7 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
 
 def _append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows under its batch id, replacing a replayed batch."""
-    spark = rows.sparkSession
-    out = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if not spark.catalog.tableExists(table):
-        out.write.mode("overwrite").format("parquet").partitionBy("batch_id").saveAsTable(table)
-    else:
-        overwrite_partitions(out, table)
+    replace_partition(rows, table, "batch_id", F.lit(batch_id).cast("bigint"))
 
 
 def _quarantine_rows(batch: DataFrame, kind: str) -> DataFrame:
@@ -103,12 +101,12 @@ def ingest_meter_batch(batch: DataFrame, batch_id: int, readings_table: str, qua
 
 
 def meter_ingest_stream(
-    spark: SparkSession, folder: str, readings_table: str, quarantine_table: str, checkpoint: str
+    spark: SparkSession, folder: str, readings_table: str, quarantine_table: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the meter ingest over every file in ``folder``; returns the readings table."""
     seen = f"{readings_table}_seen"
     run_available(
-        landing_stream(spark, folder),
+        landing_stream(spark, folder, max_files_per_trigger),
         lambda df, bid: ingest_meter_batch(df, bid, readings_table, quarantine_table, seen),
         checkpoint,
     )
@@ -159,11 +157,11 @@ def daily_usage_batch(batch: DataFrame, batch_id: int, latest_table: str, usage_
         overwrite_partitions(usage, usage_table)
 
 
-def meter_daily_usage_stream(spark: SparkSession, folder: str, usage_table: str, checkpoint: str) -> DataFrame:
+def meter_daily_usage_stream(spark: SparkSession, folder: str, usage_table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily energy per channel kept current as files land; late files update their day."""
     latest_table = f"{usage_table}_latest"
     run_available(
-        landing_stream(spark, folder),
+        landing_stream(spark, folder, max_files_per_trigger),
         lambda df, bid: daily_usage_batch(df, bid, latest_table, usage_table),
         checkpoint,
     )
@@ -188,10 +186,10 @@ def latest_price_batch(batch: DataFrame, batch_id: int, price_table: str, quaran
     merge_latest(priced, price_table, ["symbol"], ["arrived_at", "doc_id", "stock_pos"])
 
 
-def stock_latest_stream(spark: SparkSession, folder: str, price_table: str, quarantine_table: str, checkpoint: str) -> DataFrame:
+def stock_latest_stream(spark: SparkSession, folder: str, price_table: str, quarantine_table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest price per symbol, upserted as portfolio files land."""
     run_available(
-        landing_stream(spark, folder),
+        landing_stream(spark, folder, max_files_per_trigger),
         lambda df, bid: latest_price_batch(df, bid, price_table, quarantine_table),
         checkpoint,
     )
@@ -210,12 +208,12 @@ def books_upsert_batch(batch: DataFrame, batch_id: int, books_table: str, quaran
     merge_latest(book_rows_for_merge(book_records(batch)), books_table, ["book_id"], ["arrived_at", "doc_id", "book_pos"])
 
 
-def books_upsert_stream(spark: SparkSession, folder: str, books_table: str, quarantine_table: str, checkpoint: str) -> DataFrame:
+def books_upsert_stream(spark: SparkSession, folder: str, books_table: str, quarantine_table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Books table kept current as catalog files land; each book keeps its latest record."""
     from strata.plans.documents import BOOK_CURRENT_COLUMNS
 
     run_available(
-        landing_stream(spark, folder),
+        landing_stream(spark, folder, max_files_per_trigger),
         lambda df, bid: books_upsert_batch(df, bid, books_table, quarantine_table),
         checkpoint,
     )
