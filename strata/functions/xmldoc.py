@@ -14,8 +14,11 @@ How the verdict is reached:
   ``<?xml:stylesheet ...?>``) are legal inside the wrapper and are ignored.
 * The first start tag after leading comments and processing instructions is
   the root; the last tag before trailing ones must close that same root.
-* The wrapper's typed content counts how many top-level elements carry the
-  expected root name, so a second root of that name is caught.
+* The wrapper's typed content counts the top-level elements: those with the
+  expected root name and, through the parser's wildcard column, all others. A
+  second root is caught whatever its name.
+* A document type declaration is cut off with the XML declaration. Entities that
+  it declares are not expanded, so a file that uses them counts as malformed.
 
 Parsing options keep every leaf a string: no type inference, attribute values
 exactly as written and element text untrimmed (callers trim).
@@ -31,11 +34,15 @@ WRAPPER_TAG = "xml_document_wrapper_"
 
 CORRUPT_FIELD = "_corrupt_record"
 
+# Where the parser puts elements that the schema does not name.
+OTHER_FIELD = "xs_any"
+
 XML_OPTIONS = {
     "attributePrefix": "@",
     "valueTag": "#text",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    "wildcardColName": OTHER_FIELD,
     "ignoreSurroundingSpaces": "false",
     "ignoreNamespace": "false",
 }
@@ -47,6 +54,9 @@ _DECLARATION = r"^\uFEFF?(?:<\?xml\s(?s:.*?)\?>)?"
 _MISC = r"(?:\s|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+"
 _MISC_WITH_DOCTYPE = r"(?:\s|<!--(?s:.*?)-->|<\?(?s:.*?)\?>|<!DOCTYPE(?:[^\[>]|\[(?s:.*?)\])*+>)*+"
 
+# Leading misc, kept as a group, and a document type declaration after it.
+_DOCTYPE = "^(" + _MISC + r")<!DOCTYPE(?:[^\[\]>\"']|\"[^\"]*\"|'[^']*'|\[(?s:.*?)\](?=\s*>))*+>"
+
 # First start tag of a body, once leading misc is skipped.
 _FIRST_TAG = "^" + _MISC + r"<([^\s/>!?]+)"
 
@@ -66,8 +76,9 @@ def _c(col: Column | str) -> Column:
 
 
 def strip_declaration(xml: Column | str) -> Column:
-    """The document text without a leading BOM and XML declaration."""
-    return F.regexp_replace(_c(xml), _DECLARATION, "")
+    """The document text without a leading BOM, XML declaration and document type declaration."""
+    body = F.regexp_replace(_c(xml), _DECLARATION, "")
+    return F.when(body.contains("<!DOCTYPE"), F.regexp_replace(body, _DOCTYPE, "$1")).otherwise(body)
 
 
 def first_start_tag(xml: Column | str) -> Column:
@@ -90,10 +101,11 @@ def is_blank(xml: Column | str) -> Column:
 
 
 def wrapped_schema(root_tag: str, root_type: T.DataType) -> T.StructType:
-    """Schema of the wrapper: the expected root as a repeatable element."""
+    """Schema of the wrapper: the expected root as a repeatable element, and all other elements."""
     return T.StructType(
         [
             T.StructField(root_tag, T.ArrayType(root_type), True),
+            T.StructField(OTHER_FIELD, T.ArrayType(T.StringType()), True),
             T.StructField(CORRUPT_FIELD, T.StringType(), True),
         ]
     )
@@ -122,13 +134,12 @@ def _verdict(parts: Column, root_tag: str) -> Column:
     self_closed_root = last_inside.endswith("/") & (
         F.regexp_extract(last_inside, r"^([^\s/]+)", 1) == first
     )
-    n_named_roots = n_items(parsed[root_tag])
-    expected_roots = F.when(first == root_tag, F.lit(1)).otherwise(F.lit(0))
+    n_roots = n_items(parsed[root_tag]) + n_items(parsed[OTHER_FIELD])
     ok = (
         parsed[CORRUPT_FIELD].isNull()
         & (first != "")
         & (closes_root | self_closed_root)
-        & (n_named_roots == expected_roots)
+        & (n_roots == 1)
     )
     ok = F.coalesce(ok, F.lit(False))
     reason = F.when(ok, F.lit(None).cast("string")).when(parts["blank"], "empty").otherwise("malformed")

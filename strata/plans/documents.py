@@ -255,7 +255,8 @@ def stock_invalid_prices(spark: SparkSession, base_dir: str, table: str | None =
     return rows
 
 
-def _priced(spark: SparkSession, base_dir: str) -> DataFrame:
+def priced_stocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock records with a symbol and a numeric price."""
     s = F.col("stock")
     return _stocks(spark, base_dir).select(
         "doc_id",
@@ -277,22 +278,7 @@ def latest_prices(priced: DataFrame) -> DataFrame:
 
 def stock_latest_price(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current price per symbol across all portfolio snapshots."""
-    return latest_prices(_priced(spark, base_dir))
-
-
-def stock_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Change of each stock record's price against the symbol's previous snapshot.
-
-    The window is partitioned by symbol; the symbol universe is fixed, so its
-    partitions grow with history and a partition is sorted with spill.
-    """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("symbol").orderBy("arrived_at", "doc_id", "stock_pos")
-    rows = _priced(spark, base_dir).withColumn("prev_price", F.lag("price").over(w))
-    return rows.select(
-        "doc_id", "stock_pos", "symbol", "arrived_at", "price", "prev_price", (F.col("price") - F.col("prev_price")).alias("change")
-    )
+    return latest_prices(priced_stocks(spark, base_dir))
 
 
 def stock_exchange_summary(spark: SparkSession, base_dir: str) -> DataFrame:

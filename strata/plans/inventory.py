@@ -11,25 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.shred import dotted_rows, leaf_rows, path_summaries
-from strata.plans.documents import _checked, all_landing, parse_kind
+from strata.plans.documents import all_landing, parse_kind
 from strata.sources.landing import landing_table
 
 
-def well_formed_docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``source``, ``doc_id``, ``xml`` of every well-formed file of the three landing tables."""
-    ok = _checked(spark, base_dir).where(F.col("ok")).select("source", "doc_id")
-    texts = all_landing(spark, base_dir).select("source", "doc_id", "xml")
-    return texts.join(ok, ["source", "doc_id"], "left_semi")
+def landed_docs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``source``, ``doc_id``, ``xml`` of the files of the three landing tables; shredding skips broken ones."""
+    return all_landing(spark, base_dir).select("source", "doc_id", "xml")
 
 
 def xml_leaf_shred(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every leaf value of every well-formed document with its full path and positions."""
-    return leaf_rows(well_formed_docs(spark, base_dir))
+    return leaf_rows(landed_docs(spark, base_dir))
 
 
 def xml_schema_inference(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every path seen per landing table: attribute or element, frequency, repetition, text."""
-    s = path_summaries(well_formed_docs(spark, base_dir))
+    s = path_summaries(landed_docs(spark, base_dir))
     return s.groupBy("source", "path").agg(
         F.first("kind").alias("kind"),
         F.countDistinct("doc_id").alias("n_docs"),
@@ -41,7 +39,7 @@ def xml_schema_inference(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def xml_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Elements per tag name per landing table, and how many files contain each."""
-    s = path_summaries(well_formed_docs(spark, base_dir)).where(F.col("kind") == "element")
+    s = path_summaries(landed_docs(spark, base_dir)).where(F.col("kind") == "element")
     per_doc = s.groupBy("source", "tag", "doc_id").agg(F.sum("n_occurrences").alias("n"))
     return per_doc.groupBy("source", "tag").agg(
         F.sum("n").alias("n_elements"), F.count(F.lit(1)).alias("n_docs")
@@ -50,9 +48,7 @@ def xml_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flatten_dotted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each portfolio document collapsed into dotted keys from the root tag, stopping at lists."""
-    docs = landing_table(spark, base_dir, "stock_docs")
-    ok = parse_kind(docs, "stocks").where(F.col("doc.ok")).select("doc_id")
-    return dotted_rows(docs.join(ok, "doc_id", "left_semi"))
+    return dotted_rows(landing_table(spark, base_dir, "stock_docs"))
 
 
 def zip_sibling_lists(spark: SparkSession, base_dir: str) -> DataFrame:

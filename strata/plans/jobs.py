@@ -28,7 +28,7 @@ from strata.plans import meter, schemas
 from strata.plans.documents import book_records, stock_records
 from strata.plans.layers import drop_tables, layer_names, table_exists, unique_name, write_table
 from strata.session import checkpoint_root
-from strata.sources.landing import landing_table, select_location
+from strata.sources.landing import landing_table, select_location, xml_files
 
 
 @dataclass
@@ -51,14 +51,15 @@ class RunReport:
         )
 
 
-def _landing(spark: SparkSession, files: str | DataFrame, location: str | None) -> DataFrame:
-    docs = files if isinstance(files, DataFrame) else spark.read.parquet(files)
+def _landing(spark: SparkSession, files: str | list[str] | DataFrame, location: str | None) -> DataFrame:
+    """Landing rows: a landing table as given, or the XML files of a path."""
+    docs = files if isinstance(files, DataFrame) else xml_files(spark, files, location)
     return select_location(docs, location) if location else docs
 
 
 def run_meter_job(
     spark: SparkSession,
-    files: str | DataFrame,
+    files: str | list[str] | DataFrame,
     base_table: str,
     location: str | None = None,
     run_time: datetime | None = None,
@@ -68,12 +69,14 @@ def run_meter_job(
     drop_intermediates: bool = True,
     stage_subtrees: bool = False,
     quarantine_table: str | None = None,
+    fail_on_broken: bool = False,
 ) -> RunReport:
     """Meter files to raw, flat and stage layers; returns measures read from stage.
 
-    ``files`` is a landing table (a DataFrame or the path of its Parquet
-    data); ``location``, when given, keeps only files of that named storage
-    location. The parsed files are checkpointed once so the three layer
+    ``files`` is a landing table as a DataFrame, or the path of XML files (a
+    folder, a glob or a list); ``location``, when given, keeps only files of that
+    named storage location. A broken file is left out and listed in
+    ``quarantine_table`` if one is named; ``fail_on_broken`` ends the run instead. The parsed files are checkpointed once so the three layer
     writes share one parse. Raw and flat are dropped once stage is written;
     the returned rows are read from the stage table, which stays.
 
@@ -85,6 +88,8 @@ def run_meter_job(
     names = layer_names(base_table, run_time, run_id)
     checkpoint_root(spark)
     parsed = meter.parse_meter(_landing(spark, files, location)).checkpoint(eager=True)
+    if fail_on_broken and (broken := parsed.where(~F.col("doc.ok")).select("path", "doc.reason").first()):
+        raise ValueError(f"{broken.path} is not a well-formed document: {broken.reason}")
     if quarantine_table:
         write_table(
             parsed.where(~F.col("doc.ok")).select(
@@ -97,7 +102,7 @@ def run_meter_job(
     raw = chans.select(
         "doc_id",
         F.col("channel_pos").cast("int").alias("channel_pos"),
-        F.try_parse_json(render_json(F.col("ch"), schemas.channel_type())).alias("channels_channel"),
+        F.parse_json(render_json(F.col("ch"), schemas.channel_type())).alias("channels_channel"),
     )
     report.rows["raw"] = write_table(raw, names["raw"]).count()
     report.rows["flat"] = write_table(meter.flat(chans, subtrees=True), names["flat"]).count()
@@ -216,13 +221,13 @@ def _book_raw(records: DataFrame) -> DataFrame:
     return records.select(
         "doc_id",
         "book_pos",
-        F.try_parse_json(render_json(F.col("book"), schemas.BOOK)).alias("catalog_book"),
+        F.parse_json(render_json(F.col("book"), schemas.BOOK)).alias("catalog_book"),
     )
 
 
 def run_books_job(
     spark: SparkSession,
-    files: str | DataFrame,
+    files: str | list[str] | DataFrame,
     base_table: str,
     location: str | None = None,
     run_time: datetime | None = None,
@@ -305,13 +310,13 @@ def _stock_raw(records: DataFrame) -> DataFrame:
         "doc_id",
         "stock_pos",
         F.col("namespace").alias("portfolio_namespace"),
-        F.try_parse_json(render_json(F.col("stock"), schemas.STOCK)).alias("portfolio_stock"),
+        F.parse_json(render_json(F.col("stock"), schemas.STOCK)).alias("portfolio_stock"),
     )
 
 
 def run_stock_job(
     spark: SparkSession,
-    files: str | DataFrame,
+    files: str | list[str] | DataFrame,
     base_table: str,
     location: str | None = None,
     run_time: datetime | None = None,

@@ -128,7 +128,7 @@ def subtree_columns(ch: Column, depth: int) -> list[Column]:
     """
     ctype = schemas.channel_type()
     value, vtype = follow(ch, ctype, [_SUBTREE_STEPS[0]])
-    current = F.try_parse_json(render_json(value, vtype))
+    current = F.parse_json(render_json(value, vtype))
     out = [current.alias(SUBTREES[0])]
     for name, key in zip(SUBTREES[1:depth], _SUBTREE_STEPS[1:depth]):
         current = F.try_variant_get(current, f'$["{key}"]', "variant")

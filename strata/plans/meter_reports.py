@@ -490,9 +490,9 @@ def _latest_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
 def meter_hourly_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly energy per channel from the latest delivery of each channel-day."""
     rows = _latest_intervals(spark, base_dir)
-    return rows.groupBy(
-        "servicepointchannelid", F.date_trunc("hour", "interval_start").cast("timestamp_ntz").alias("hour_start")
-    ).agg(
+    # Counted from the day's start: truncating a timestamp would pass through the session's time zone.
+    hour_start = F.timestamp_add("HOUR", F.hour("interval_start"), F.to_date("interval_start").cast("timestamp_ntz"))
+    return rows.groupBy("servicepointchannelid", hour_start.alias("hour_start")).agg(
         F.sum("value").alias("total_kwh"),
         F.count("value").alias("n_values"),
         F.count(F.lit(1)).alias("n_readings"),

@@ -2,7 +2,7 @@
 
 A landing table has one row per XML file as it arrived: ``doc_id``,
 ``location``, ``path``, ``arrived_at`` and the whole text in ``xml``. Files on
-a file system can be brought into the same shape with ``read_text_files``.
+a file system can be brought into the same shape with ``xml_files``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 LANDING_COLUMNS = ("doc_id", "location", "path", "arrived_at", "xml")
 
+# Session setting: number of tasks that a landing table is dealt out to.
+SPREAD_SETTING = "strata.landing.tasks"
+
 # Landing table of each document kind, and the source label used in reports.
 SOURCES = {"meter": "meter_docs", "books": "book_docs", "stocks": "stock_docs"}
 
@@ -19,33 +22,43 @@ SOURCES = {"meter": "meter_docs", "books": "book_docs", "stocks": "stock_docs"}
 def landing_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landing (or reference) table stored as Parquet under ``base_dir``.
 
-    Landing tables of XML text are spread over the cluster when the scan
-    yields fewer splits than there are cores (see ``spread``).
+    The session setting ``strata.landing.tasks`` deals the files of a landing
+    table out to that many tasks. Compressed XML is small on disk but costly to
+    parse, and Parquet splits only at row groups, so a table of a few files needs
+    it to use all cores. It is unset by default: the rows stay where they are read.
     """
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if "xml" in df.columns else df
+    tasks = spark.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(tasks)) if tasks and "xml" in df.columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over at least the default parallelism.
+def xml_files(spark: SparkSession, paths: str | list[str], location: str | None = None) -> DataFrame:
+    """XML files of folders, globs or single paths in the shape of a landing table.
 
-    Compressed XML is small on disk but costly to parse, and a Parquet file
-    splits only at row-group boundaries, so a few large files can leave most
-    cores idle. Many files already give enough splits, and then nothing moves.
+    Each file is one row and is never cut. ``path`` is the file's URI,
+    ``arrived_at`` its modification time and ``doc_id`` a hash of both, so a file
+    keeps its id as long as it is not changed.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
+    files = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("at"),
+        F.col("value").alias("xml"),
+    )
+    return files.select(
+        F.xxhash64("path", "at").alias("doc_id"),
+        F.lit(location).cast("string").alias("location"),
+        "path",
+        F.to_timestamp_ntz(F.date_format("at", "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("arrived_at"),
+        "xml",
+    )
 
-def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Load each file whole as one text value: columns ``path`` and ``xml``.
 
-    Files are read in parallel, one task per file split; a file is never cut.
-    """
-    df = spark.read.text(paths, wholetext=True)
-    return df.select(F.input_file_name().alias("path"), F.col("value").alias("xml"))
+def location_files(spark: SparkSession, locations: DataFrame, location: str) -> DataFrame:
+    """The files of one named storage location, wherever its base URI points; its name matches in any case."""
+    row = locations.where(F.lower("location") == location.lower()).select("location", "base_uri").first()
+    if row is None:
+        raise ValueError(f"no storage location is named {location}")
+    return xml_files(spark, row.base_uri, row.location)
 
 
 def text_profile(docs: DataFrame) -> DataFrame:

@@ -27,6 +27,13 @@ CASES = [
     "<Foo><Bar/></Foo>",
     '  <?xml version="1.0"?><Channels/>',
     "<Channels><Channel A='&lt;&amp;'><![CDATA[<x>]]></Channel></Channels>",
+    "<Foo/><Foo/>",
+    "<Foo/><Bar/>",
+    "<channels><Channel/></channels>",
+    "<Channels/><channels/>",
+    "<!DOCTYPE Channels><Channels/>",
+    '<?xml version="1.0"?>\n<!-- c --><!DOCTYPE Channels SYSTEM "none.dtd" [<!ELEMENT Channels ANY>]>\n<Channels><Channel/></Channels>',
+    "<Channels/><!DOCTYPE Channels>",
 ]
 
 
