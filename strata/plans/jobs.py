@@ -26,7 +26,7 @@ from strata.functions.text import SIGNED_DECIMAL, number_or_null
 from strata.functions.values import render_json
 from strata.plans import meter, schemas
 from strata.plans.documents import book_records, stock_records
-from strata.plans.layers import drop_tables, layer_names, table_exists, unique_name, write_table
+from strata.plans.layers import LAYERS, drop_tables, layer_names, table_exists, unique_name, write_table
 from strata.session import checkpoint_root
 from strata.sources.landing import landing_table, select_location, xml_files
 
@@ -70,47 +70,58 @@ def run_meter_job(
     stage_subtrees: bool = False,
     quarantine_table: str | None = None,
     fail_on_broken: bool = False,
+    layers: tuple[str, ...] = LAYERS,
 ) -> RunReport:
     """Meter files to raw, flat and stage layers; returns measures read from stage.
 
     ``files`` is a landing table as a DataFrame, or the path of XML files (a
     folder, a glob or a list); ``location``, when given, keeps only files of that
     named storage location. A broken file is left out and listed in
-    ``quarantine_table`` if one is named; ``fail_on_broken`` ends the run instead. The parsed files are checkpointed once so the three layer
-    writes share one parse. Raw and flat are dropped once stage is written;
+    ``quarantine_table`` if one is named; ``fail_on_broken`` ends the run instead. The parsed files are written once as a columnar table, which the
+    layers read a few columns of and which is dropped at the end. Raw and flat are dropped once stage is written;
     the returned rows are read from the stage table, which stays.
 
+    Only the ``layers`` asked for are built.
+
     ``stage_subtrees`` copies the two interval-set subtrees onto every stage
     row, as the classic stage layer does. That copy is quadratic in the
     readings per channel (each of ~100 rows carries all ~100 readings), so it
     is off unless asked for; the flat layer holds the same subtrees once.
     """
-    names = layer_names(base_table, run_time, run_id)
-    checkpoint_root(spark)
-    parsed = meter.parse_meter(_landing(spark, files, location)).checkpoint(eager=True)
-    if fail_on_broken and (broken := parsed.where(~F.col("doc.ok")).select("path", "doc.reason").first()):
-        raise ValueError(f"{broken.path} is not a well-formed document: {broken.reason}")
-    if quarantine_table:
-        write_table(
-            parsed.where(~F.col("doc.ok")).select(
-                "doc_id", "location", "path", "arrived_at", F.col("doc.reason").alias("reason")
+    names = {layer: name for layer, name in layer_names(base_table, run_time, run_id).items() if layer in layers}
+    parsed, shared = meter.parse_meter(_landing(spark, files, location)), unique_name(f"{base_table}_parsed")
+    if len(layers) > 1 or quarantine_table or fail_on_broken:
+        parsed = write_table(parsed, shared)
+    try:
+        if fail_on_broken and (broken := parsed.where(~F.col("doc.ok")).select("path", "doc.reason").first()):
+            raise ValueError(f"{broken.path} is not a well-formed document: {broken.reason}")
+        if quarantine_table:
+            write_table(
+                parsed.where(~F.col("doc.ok")).select(
+                    "doc_id", "location", "path", "arrived_at", F.col("doc.reason").alias("reason")
+                ),
+                quarantine_table,
+            )
+        chans = meter.channels(parsed)
+        report = RunReport(tables=dict(names))
+        build = {
+            "raw": lambda: chans.select(
+                "doc_id",
+                F.col("channel_pos").cast("int").alias("channel_pos"),
+                F.parse_json(render_json(F.col("ch"), schemas.channel_type())).alias("channels_channel"),
             ),
-            quarantine_table,
-        )
-    chans = meter.channels(parsed)
-    report = RunReport(tables=dict(names))
-    raw = chans.select(
-        "doc_id",
-        F.col("channel_pos").cast("int").alias("channel_pos"),
-        F.parse_json(render_json(F.col("ch"), schemas.channel_type())).alias("channels_channel"),
-    )
-    report.rows["raw"] = write_table(raw, names["raw"]).count()
-    report.rows["flat"] = write_table(meter.flat(chans, subtrees=True), names["flat"]).count()
-    staged = write_table(meter.stage(chans, limit, subtrees=stage_subtrees), names["stage"])
-    report.rows["stage"] = staged.count()
+            "flat": lambda: meter.flat(chans, subtrees=True),
+            "stage": lambda: meter.stage(chans, limit, subtrees=stage_subtrees),
+        }
+        for layer, name in names.items():
+            report.rows[layer] = write_table(build[layer](), name).count()
+    finally:
+        drop_tables(spark, [shared])
+    if "stage" not in names:
+        return report
     if drop_intermediates:
-        drop_tables(spark, [names["raw"], names["flat"]])
-        report.dropped = [names["raw"], names["flat"]]
+        report.dropped = [name for layer, name in names.items() if layer != "stage"]
+        drop_tables(spark, report.dropped)
     report.result = spark.table(names["stage"]).select(*meter.MEASURE_COLUMNS)
     if preview:
         report.result.show(preview)
@@ -137,7 +148,7 @@ def preview_limit(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
 def meter_raw(spark: SparkSession, base_dir: str, base_table: str = "meter_raw_run") -> DataFrame:
     """Raw meter layer: each Channel record as one semi-structured value (as JSON text)."""
     report = run_meter_job(
-        spark, landing_table(spark, base_dir, "meter_docs"), base_table, preview=None, drop_intermediates=False
+        spark, landing_table(spark, base_dir, "meter_docs"), base_table, preview=None, layers=("raw",)
     )
     raw = spark.table(report.tables["raw"])
     return raw.select("doc_id", "channel_pos", F.to_json("channels_channel").alias("channels_channel"))
@@ -146,7 +157,7 @@ def meter_raw(spark: SparkSession, base_dir: str, base_table: str = "meter_raw_r
 def meter_flat(spark: SparkSession, base_dir: str, base_table: str = "meter_flat_run") -> DataFrame:
     """Flat meter layer as written (the subtree columns are left out of these rows)."""
     report = run_meter_job(
-        spark, landing_table(spark, base_dir, "meter_docs"), base_table, preview=None, drop_intermediates=False
+        spark, landing_table(spark, base_dir, "meter_docs"), base_table, preview=None, layers=("flat",)
     )
     return spark.table(report.tables["flat"]).select(
         "doc_id",
@@ -163,7 +174,7 @@ def meter_flat(spark: SparkSession, base_dir: str, base_table: str = "meter_flat
 def meter_stage(spark: SparkSession, base_dir: str, base_table: str = "meter_stage_run") -> DataFrame:
     """Stage meter layer as written (subtree columns left out of these rows)."""
     report = run_meter_job(
-        spark, landing_table(spark, base_dir, "meter_docs"), base_table, preview=None, stage_subtrees=True
+        spark, landing_table(spark, base_dir, "meter_docs"), base_table, preview=None, stage_subtrees=True, layers=("stage",)
     )
     return spark.table(report.tables["stage"]).select(
         "doc_id",

@@ -64,6 +64,7 @@ def test_the_meter_job_reads_a_folder_of_files(spark, tmp_path):
     for files in (str(tmp_path), location_files(spark, locations, "@DROP")):
         report = jobs.run_meter_job(spark, files, "folder", preview=None, fail_on_broken=True)
         assert {r.servicepointchannelid for r in report.result.collect()} == {"A:1", "A:2"}
+        assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("folder_parsed")]
     (tmp_path / "3.xml").write_text("<Channels><Channel>")  # cut off on purpose
     report = jobs.run_meter_job(spark, str(tmp_path), "folder", preview=None, quarantine_table="folder_broken")
     assert report.rows["flat"] == 2 and spark.table("folder_broken").first().path.endswith("3.xml")
