@@ -33,7 +33,7 @@ ROUNDS = (1, 3, 4, 8)
 #: Every seventh document, by its id's checksum, is kept out of training.
 FOLDS, HELD_OUT = 7, 2
 #: Distinct words that a task counts before it passes them on, and texts that train together.
-COUNTED, TOGETHER = 2_000_000, 2_000
+COUNTED, TOGETHER = 2_000_000, 8_000
 #: Rows that carry a network's weights to where they are averaged.
 PARTS = 16
 
@@ -194,27 +194,38 @@ def score_texts(rows: DataFrame, training: DataFrame) -> DataFrame:
         # What a word of a shared symbol owes for the symbol's other words.
         share = np.where(np.arange(SYMBOLS) >= OWN, np.log10(np.maximum(known.tokens + known.distinct, 0) + 1), 0)
         for batch in batches:
-            at = 0
+            sequences, columns = [], []
             for hashes, endings, first in _words(batch.column("text")):
                 size = len(first) - 1
                 symbols, n = known.look_up(hashes, endings)
                 owner = np.repeat(np.arange(size), np.diff(first))
                 of_text = lambda values: np.bincount(owner, values, size)
-                found = network.score(known.sequences(symbols, first)) / np.log(10)
-                shared = symbols >= OWN
-                counted = np.log10(n + 1.0)
-                missed, where = hashes[n == 0], np.searchsorted(np.flatnonzero(n == 0), first)
-                kept = [c for c in batch.schema.names if c != "text"]
-                values = {
-                    "n_tokens": pa.array(np.diff(first) + 1, pa.int64()),
-                    "_known": pa.array((of_text(n > 0) + (known.texts > 0)).astype(np.int64)),
-                    "_base": pa.array(of_text(counted) + np.log10(known.texts + 1.0)),
-                    "_score": pa.array(found + of_text(counted * shared - share[symbols])),
-                    "_missed": pa.ListArray.from_arrays(pa.array(where, pa.int32()), pa.array(missed.view(np.int64))),
-                }
-                columns = [batch.column(c)[at : at + size] for c in kept]
-                yield pa.RecordBatch.from_arrays([*columns, *values.values()], names=[*kept, *values])
-                at += size
+                sequences += known.sequences(symbols, first)
+                counted, missed = np.log10(n + 1.0), n == 0
+                columns.append(
+                    (
+                        np.diff(first) + 1,
+                        of_text(n > 0) + (known.texts > 0),
+                        of_text(counted) + np.log10(known.texts + 1.0),
+                        of_text(counted * (symbols >= OWN) - share[symbols]),
+                        of_text(missed),
+                        hashes[missed].view(np.int64),
+                    )
+                )
+            if not columns:
+                continue
+            # All texts of a batch run side by side, so that a few long ones do not run alone.
+            found = network.score(sequences) / np.log(10)
+            n_tokens, n_known, base, rest, n_missed, missed = (np.concatenate(c) for c in zip(*columns))
+            values = {
+                "n_tokens": pa.array(n_tokens, pa.int64()),
+                "_known": pa.array(n_known.astype(np.int64)),
+                "_base": pa.array(base),
+                "_score": pa.array(found + rest),
+                "_missed": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n_missed)].astype(np.int32)), pa.array(missed)),
+            }
+            kept = [c for c in batch.schema.names if c != "text"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *values.values()], names=[*kept, *values])
 
     kinds_of = "n_tokens long, _known long, _base double, _score double, _missed array<long>"
     kept = rows.drop("text", "n_tokens", "_known", "_base", "_score", "_missed", "_row")
