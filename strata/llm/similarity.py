@@ -13,16 +13,20 @@ share one of those lists. Two kinds of skipping keep long lists cheap:
   so the second look takes only pairs whose groups still differ.
 
 A list of thousands of near copies thus costs about as many comparisons as it
-has members.
+has members. Before two sets are compared whole, a small parity map of each
+gives a lower bound on their difference, so texts that share one passage only
+are told apart without reading them again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import stored, table, text_or_empty
@@ -31,6 +35,10 @@ from strata.llm.words import SPACED, Words, chunks, mixed, words
 
 #: Shingle frequencies are counted in 2**BITS cells, passed around in rows of 2**ROW_BITS.
 BITS, ROW_BITS = 22, 12
+#: Bits of a set's parity map.
+PARITY = 1024
+#: Up to so many ids of wanted texts are sent to the texts; more of them are joined by a shuffle.
+SENT_IDS = 2_000_000
 
 
 def shingles(text: Words, n: int) -> Iterator[np.ndarray]:
@@ -63,7 +71,7 @@ def shingle_frequencies(texts: DataFrame, n: int) -> np.ndarray:
             {"part": pa.array(range(len(rows)), pa.int32()), "cells": pa.array([r.tobytes() for r in rows], pa.binary())}
         )
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, cells in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -72,7 +80,7 @@ def shingle_frequencies(texts: DataFrame, n: int) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"part": pa.array(list(sums), pa.int32()), "cells": pa.array(capped, pa.binary())})
 
     schema = "part int, cells binary"
-    rows = texts.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
+    rows = texts.mapInArrow(count, schema).repartition("part").mapInArrow(sum_up, schema).collect()
     found = np.zeros(1 << BITS, np.uint32)
     for r in rows:
         found[r.part << ROW_BITS : (r.part + 1) << ROW_BITS] = np.frombuffer(r.cells, np.uint32)
@@ -80,12 +88,12 @@ def shingle_frequencies(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def shingle_sets(rows: DataFrame, n: int, percent: int) -> DataFrame:
-    """Each row's set as a node hash, its size, and its first shingles, enough of them to meet every similar set."""
+    """Each row's set as a node hash, its size, its parity map, and enough of its first shingles to meet every similar set."""
     sent = rows.sparkSession.sparkContext.broadcast(shingle_frequencies(rows.select("text"), n))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, sizes, nodes, firsts = batch.column("text"), [], [], []
+            texts, sizes, nodes, firsts, parities = batch.column("text"), [], [], [], []
             for at, end in chunks(texts):
                 for found in shingles(words(texts[at:end], SPACED), n):
                     size = len(found)
@@ -94,18 +102,21 @@ def shingle_sets(rows: DataFrame, n: int, percent: int) -> DataFrame:
                     sizes.append(size)
                     nodes.append(_node(found))
                     firsts.append(found[kept].view(np.int64))
+                    odd = np.bincount((found % np.uint64(PARITY)).astype(np.int64), minlength=PARITY) & 1
+                    parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
                     pa.array(sizes, pa.int64()),
                     pa.array(nodes, pa.int64()),
                     pa.array(firsts, pa.list_(pa.int64())),
+                    pa.array(parities, pa.list_(pa.int64())),
                 ],
-                names=["id", "n_shingles", "node", "firsts"],
+                names=["id", "n_shingles", "node", "firsts", "parity"],
             )
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.select("id", "text").mapInArrow(describe, f"id {kind}, n_shingles long, node long, firsts array<long>")
+    return rows.select("id", "text").mapInArrow(describe, f"id {kind}, n_shingles long, node long, firsts array<long>, parity array<long>")
 
 
 def _node(found: np.ndarray) -> int:
@@ -132,6 +143,33 @@ def _contents(rows: DataFrame, n: int) -> DataFrame:
     return rows.select("text").mapInArrow(list_all, "node long, shingles array<long>")
 
 
+def _shared(posts: DataFrame, percent: int) -> DataFrame:
+    """Index entries (shingle, n_shingles, node) whose shingle has another entry of a size close enough.
+
+    Entries are sorted by shingle and size and compared with their neighbours: if
+    any entry of the list is close enough, the one beside it is. A long list is
+    spread over tasks. The first and last entry of
+    a task are kept in any case.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, same = None, True
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            rows = rows if held is None else np.concatenate([held, rows], axis=1)
+            next_same = (rows[0, 1:] == rows[0, :-1]) & (100 * rows[1, :-1] >= percent * rows[1, 1:])
+            kept = rows[:, :-1][:, np.r_[same, next_same[:-1]] | next_same] if rows.shape[1] > 1 else rows[:, :0]
+            held, same = rows[:, -1:], bool(next_same[-1]) if len(next_same) else same
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in kept], names=batch.schema.names)
+        if held is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names=["shingle", "n_shingles", "node"])
+
+    ranged = posts.select("shingle", "n_shingles", "node").repartitionByRange("shingle", "n_shingles", "node")
+    return ranged.sortWithinPartitions("shingle", "n_shingles", "node").mapInArrow(keep, "shingle long, n_shingles long, node long")
+
+
 def _beside(posts: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that stand next to each other in a list sorted by size."""
 
@@ -150,13 +188,28 @@ def _beside(posts: DataFrame, percent: int) -> DataFrame:
     return found.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Those pairs whose whole sets overlap enough."""
-    first = contents.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    second = contents.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+def _may_be_similar(m: str, x: str, n: str, y: str, percent: int) -> Column:
+    """Whether sets of sizes ``m`` and ``n`` with parity maps ``x`` and ``y`` can overlap enough.
+
+    Each bit in which the maps differ is at least one shingle that only one set has.
+    """
+    odd = reduce(add, (F.bit_count(F.col(x)[k].bitwiseXOR(F.col(y)[k])) for k in range(PARITY // 64)))
+    return (100 * F.least(m, n) >= percent * F.greatest(m, n)) & ((100 + percent) * odd <= (100 - percent) * (F.col(m) + F.col(n)))
+
+
+def _similar(pairs: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those pairs of nodes ``a`` and ``b`` whose whole sets overlap enough; ``i`` and ``j`` are ids of rows with these sets."""
+    pairs = stored(pairs, "close-pairs")
+    wanted = stored(pairs.select(F.col("i").alias("id")).union(pairs.select("j")).distinct(), "wanted-texts")
+    wanted = F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted
+    sets = stored(_contents(rows.join(wanted, rows["id"].eqNullSafe(wanted["id"]), "left_semi"), n), "shingle-contents")
     shared = F.size(F.array_intersect("x", "y"))
     return (
-        pairs.join(first, "a").join(second, "b").where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+        pairs.select("a", "b")
+        .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+        .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared))
+        .select("a", "b")
     )
 
 
@@ -172,29 +225,26 @@ def group_similar(rows: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     rows = rows.select("id", text_or_empty().alias("text"))
     sets = stored(shingle_sets(rows, n, percent), "shingle-sets")
     full = sets.where("n_shingles > 0")
-    nodes = full.groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("firsts").alias("firsts"))
-    posts = nodes.select("node", "id", "n_shingles", F.explode("firsts").alias("shingle"))
-    lists = posts.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    posts = stored(posts.join(lists.select("shingle"), "shingle"), "shingle-lists")
-
-    wanted = posts.select("id").distinct()
-    texts = rows.join(wanted, rows["id"].eqNullSafe(wanted["id"]), "left_semi")
-    contents = stored(_contents(texts, n).dropDuplicates(["node"]), "shingle-contents")
-
-    near = stored(_similar(_beside(posts, percent), contents, percent), "similar-neighbours")
-    grouped = posts.join(components(near), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    grouped = stored(
-        grouped.join(split.select("shingle"), "shingle").select("shingle", "n_shingles", "node", "component"), "open-lists"
+    firsts = full.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("firsts").alias("firsts"))
+    posts = stored(_shared(firsts.select("node", "n_shingles", F.explode("firsts").alias("shingle")), percent), "shingle-lists")
+    about = full.join(posts.select("node").distinct(), "node", "left_semi").groupBy("node")
+    about = stored(
+        about.agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")), "list-nodes"
     )
-    left, right = grouped.alias("l"), grouped.alias("r")
-    apart = (F.col("l.component") < F.col("r.component")) & (
-        100 * F.least("l.n_shingles", "r.n_shingles") >= percent * F.greatest("l.n_shingles", "r.n_shingles")
-    )
-    rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & apart).select(
-        F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")
-    )
-    links = near.union(_similar(rest.distinct(), contents, percent))
+
+    first = about.select(F.col("node").alias("a"), F.col("id").alias("i"), F.col("n_shingles").alias("m"), F.col("parity").alias("x"))
+    second = about.select(F.col("node").alias("b"), F.col("id").alias("j"), F.col("n_shingles").alias("n"), F.col("parity").alias("y"))
+    beside = _beside(posts, percent).join(first, "a").join(second, "b").where(_may_be_similar("m", "x", "n", "y", percent))
+    near = stored(_similar(beside.select("a", "b", "i", "j"), rows, n, percent), "similar-neighbours")
+
+    grouped = posts.select("shingle", "node").join(components(near), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    split = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    open_ = stored(grouped.join(split.select("shingle"), "shingle").join(about, "node").drop("component"), "open-lists")
+    left = open_.select("shingle", *(F.col(c).alias(k) for c, k in zip(("node", "group", "id", "n_shingles", "parity"), "agimx")))
+    right = open_.select("shingle", *(F.col(c).alias(k) for c, k in zip(("node", "group", "id", "n_shingles", "parity"), "bhjny")))
+    apart = (left["shingle"] == right["shingle"]) & (F.col("g") < F.col("h")) & _may_be_similar("m", "x", "n", "y", percent)
+    rest = left.join(right, apart).select("a", "b", "i", "j").distinct()
+    links = near.union(_similar(rest, rows, n, percent))
 
     named = full.select("id", "node").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
