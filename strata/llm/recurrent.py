@@ -54,8 +54,13 @@ def initial(counts: np.ndarray, seed: int = 3) -> np.ndarray:
 
 
 def lanes(texts: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols and text numbers, one column for each lane; -1 where a lane has ended. Each text is in one lane, whole."""
-    width = max(1, min(width, len(texts)))
+    """Symbols and text numbers, one column for each lane; -1 where a lane has ended. Each text is in one lane, whole.
+
+    There are no more lanes than the longest text fills, so the arrays stay in
+    proportion to the texts.
+    """
+    lengths = [len(t) for t in texts]
+    width = max(1, min(width, -(-sum(lengths) // max(lengths))))
     ends = [(0, lane) for lane in range(width)]
     place = []
     for number in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
