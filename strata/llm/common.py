@@ -87,6 +87,8 @@ def running_totals(rows: DataFrame, group: str, order: list[str], value: str, na
         .agg(F.sum(value).alias("_total"))
         .select(group, "_task", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
     )
+    # Stored, so that its size is known and the rows stay in place where it is small.
+    tasks = stored(tasks, "task-totals")
     return (
         summed.join(tasks, [group, "_task"])
         .withColumn(name, F.col("_before") + F.col("_offset"))

@@ -13,7 +13,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import WORD, running_totals, table, text_or_empty
+from strata.llm.common import WORD, running_totals, stored, table, text_or_empty
 
 #: Weights dealt to the sources in the order of their names, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -60,6 +60,7 @@ def mix_sources(
         [(s, i, sizes[s], t, round(t)) for i, (s, t) in enumerate(zip(names, targets))],
         "_source string, _number int, source_size long, target double, _budget long",
     )
+    plan = stored(plan.coalesce(1), "mixing-plan")
     keyed = rows.withColumn("_key", F.xxhash64(F.lit(seed), *order))
     keyed = keyed.join(plan, keyed["source"].eqNullSafe(plan["_source"])).drop("_source")
     placed = running_totals(keyed, "_number", ["_key", *order], "size", "_at")
