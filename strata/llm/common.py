@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from strata.session import work_folder
 
 #: A word is a run of characters other than blank, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Where the tables are that :func:`stored` wrote in this run.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -35,7 +38,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _FOLDERS[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete what :func:`stored` wrote for ``table``, and shuffle files that nothing refers to any more.
+
+    Loops call it on the table of the step before, so that they need the disk of
+    one step only. Spark deletes shuffle files when the JVM collects garbage.
+    """
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    context._jvm.System.gc()
 
 
 def text_or_empty(name: str = "text") -> Column:

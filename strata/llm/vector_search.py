@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.common import stored, table
-from strata.llm.neighbour_graph import neighbour_graph, small
+from strata.llm.neighbour_graph import VECTORS, neighbour_graph, packed
 
 #: Best places that a search keeps; more find more of the true neighbours.
 WIDTH = 400
@@ -31,13 +31,10 @@ def usable(vector: Column) -> Column:
     return F.coalesce(fine & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            data = small(np.stack(batch.column("vector").to_numpy(zero_copy_only=False)).astype(np.float64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array([row.tobytes() for row in data], pa.binary())], names=["node", "data"]
-            )
+            yield packed(batch.column("node"), np.stack(batch.column("vector").to_numpy(zero_copy_only=False)).astype(np.float64))
 
 
 def _search(queries: DataFrame, graph: DataFrame, places: DataFrame, width: int) -> DataFrame:
@@ -107,7 +104,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, width: in
     one = firsts.select(F.size("vector").alias("n")).first()
     if one is None:
         return named.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    data = stored(firsts.withColumnRenamed("place", "node").mapInArrow(_as_bytes, "node long, data binary"), "vector-bytes")
+    data = stored(firsts.withColumnRenamed("place", "node").mapInArrow(_packed, VECTORS), "packed-vectors")
     graph = stored(neighbour_graph(data, one.n), "neighbour-graph")
 
     members = named.withColumn("_copy", F.row_number().over(Window.partitionBy("place").orderBy("vec_id")))

@@ -97,3 +97,14 @@ def test_vector_search_recall_copies_and_unusable_vectors(spark):
     assert [i for i, _ in by_query[20]] == list(range(1000, 1010)) and by_query[20][0][1] == 0
     assert nearest_vectors(table.limit(0), F.col("vec_id") % 20 == 0).collect() == []
     assert nearest_vectors(table.where("vec_id in (0, 3)"), F.col("vec_id") == 0).collect()[0].vec_id == 3
+
+
+def test_almost_equal_vectors_are_linked_to_their_nearest(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal(64) + 1e-5 * rng.standard_normal((3000, 64))
+    near = nearest_vectors(
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"), F.col("vec_id") % 30 == 0
+    )
+    found = {(r.query_id, r.vec_id) for r in near.collect()}
+    exact = ((vectors[::30, None] - vectors) ** 2).sum(axis=2).argsort(axis=1)[:, 1:11]
+    assert sum((30 * i, j) in found for i, row in enumerate(exact.tolist()) for j in row) > 950
