@@ -3,7 +3,9 @@
 Searches start at the query's own place in the graph. In each round a search
 looks at the neighbours of all places it has not visited yet among its best
 ones so far, until none is left. Searches run together: a round is a join of
-the places reached with the graph and the vectors.
+the places reached with the graph and the vectors. Some queries are also
+compared with all vectors; while searches miss too many of their neighbours,
+they are repeated with more places kept.
 """
 
 from __future__ import annotations
@@ -16,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.common import stored, table
-from strata.llm.neighbour_graph import VECTORS, neighbour_graph, packed
+from strata.llm.common import discard, stored, table
+from strata.llm.neighbour_graph import NEIGHBOURS, VECTORS, neighbour_graph, packed
 
-#: Best places that a search keeps; more find more of the true neighbours.
+#: Best places that a search keeps at first; more find more of the true neighbours.
 WIDTH = 400
+#: Queries compared with all vectors, and the share of their neighbours that searches must find.
+COMPARED, RECALL = 200, 0.95
 #: Searches that run together; their vectors are sent to all executors.
 TOGETHER = 50_000
 
@@ -76,14 +80,52 @@ def _search(queries: DataFrame, graph: DataFrame, places: DataFrame, width: int)
         new = asked.select("place", "queries", "vector").mapInArrow(measure, "query long, place long, distance double")
         every = found.withColumn("visited", F.lit(True)).unionByName(new.withColumn("visited", F.lit(False)))
         once = every.groupBy("query", "place").agg(F.min("distance").alias("distance"), F.max("visited").alias("visited"))
-        found = stored(once.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= width).drop("_rank"), "search")
+        before, found = found, stored(once.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= width).drop("_rank"), "search")
+        discard(before)
         state = found.groupBy("query").agg(F.max("distance").alias("worst"), F.count("*").alias("n"), F.min("visited").alias("done"))
         rounds = state.orderBy("query").collect()
         if all(r.done for r in rounds):
-            return found.drop("visited")
+            return found
         worst = np.array([r.worst if r.n >= width else np.inf for r in rounds])
 
 
+def _compared(queries: DataFrame, places: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` nearest places of each query among all places, in the form of :func:`_search`."""
+    rows = queries.collect()
+    numbers = np.array([r["query"] for r in rows], np.int64)
+    sent = queries.sparkSession.sparkContext.broadcast((numbers, np.array([r["vector"] for r in rows], np.float64)))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, vectors = sent.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            here = np.stack(batch.column("vector").to_numpy(zero_copy_only=False)).astype(np.float64)
+            place = batch.column("place").to_numpy()
+            for number, vector in zip(numbers, vectors):
+                distance = np.sqrt(((vector - here) ** 2).sum(axis=1))
+                # All that tie with the last one kept go on.
+                near = distance <= np.partition(distance, min(keep, len(distance)) - 1)[min(keep, len(distance)) - 1]
+                columns = [pa.array(np.full(near.sum(), number)), pa.array(place[near]), pa.array(distance[near])]
+                yield pa.RecordBatch.from_arrays(columns, names=["query", "place", "distance"])
+
+    found = places.select("place", "vector").mapInArrow(measure, "query long, place long, distance double")
+    return _first_places(found, keep)
+
+
+def _first_places(found: DataFrame, keep: int) -> DataFrame:
+    order = Window.partitionBy("query").orderBy("distance", "place")
+    return found.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= keep).select("query", "place", "distance")
+
+
+def _wide_enough(near: DataFrame, true: DataFrame) -> bool:
+    """Whether searches found enough of the true nearest places; others at the same distance count as well."""
+    last = true.groupBy("query").agg(F.max("distance").alias("last"), F.count("*").alias("n"))
+    hits = near.join(F.broadcast(last), "query").where("distance <= last").groupBy("query", "n").count()
+    found = hits.agg(F.sum(F.least("count", "n"))).first()[0] or 0
+    return found >= RECALL * true.count()
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, width: int = WIDTH) -> DataFrame:
     """The ``k`` nearest other vectors found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -111,14 +153,20 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, width: in
     members = members.where(F.col("_copy") <= k + 1).select("place", F.col("vec_id").alias("found_id"))
     asking = named.where("is_query").select("place").distinct().join(firsts, "place")
     blocks = max(1, -(-asking.count() // TOGETHER))
-    results = []
+    results, total, width = [], firsts.count(), max(width, k + 1)
     for block in range(blocks):
         part = asking.where(F.pmod("place", F.lit(blocks)) == block).select(F.col("place").alias("query"), "place", "vector")
-        near = _search(part, graph, firsts, width)
         # A query's own place and k others hold its k nearest.
-        order = Window.partitionBy("query").orderBy("distance", "place")
-        near = near.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k + 1).drop("_rank")
-        results.append(near)
+        near = _search(part, graph, firsts, width) if width < total else _compared(part, firsts, k + 1)
+        if not block and width < total:
+            # Places are hashes, so the first ones are a random choice.
+            true = stored(_compared(part.orderBy("place").limit(COMPARED), firsts, k + 1), "true-neighbours")
+            while width < total and not _wide_enough(near, true):
+                discard(near)
+                # Searches that look at about as many places as there are cost more than comparing all.
+                width = 2 * width if 2 * width * NEIGHBOURS < total else total
+                near = _search(part, graph, firsts, width) if width < total else _compared(part, firsts, k + 1)
+        results.append(_first_places(near, k + 1))
     listed = reduce(DataFrame.union, results).join(members, "place")
     queries = named.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("place").alias("query")).distinct()
     pairs = queries.join(listed, "query").where("query_id <> found_id")

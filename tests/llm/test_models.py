@@ -108,3 +108,11 @@ def test_almost_equal_vectors_are_linked_to_their_nearest(spark):
     found = {(r.query_id, r.vec_id) for r in near.collect()}
     exact = ((vectors[::30, None] - vectors) ** 2).sum(axis=2).argsort(axis=1)[:, 1:11]
     assert sum((30 * i, j) in found for i, row in enumerate(exact.tolist()) for j in row) > 950
+
+
+def test_searches_widen_until_they_find_the_nearest(spark):
+    vectors = np.random.default_rng(4).standard_normal((3000, 48))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(table, F.col("vec_id") % 30 == 0, width=12).collect()}
+    exact = ((vectors[::30, None] - vectors) ** 2).sum(axis=2).argsort(axis=1)[:, 1:11]
+    assert sum((30 * i, j) in found for i, row in enumerate(exact.tolist()) for j in row) >= 930
