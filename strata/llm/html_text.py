@@ -65,10 +65,10 @@ NAMES = re.compile(r"""(?:^|[\s"'/])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\
 class Element:
     """One element: what encloses it, what it is, and what it holds."""
 
-    __slots__ = ("parent", "tag", "marked", "inside", "prose", "title", "main", "content", "digest")
+    __slots__ = ("parent", "tag", "marked", "by_name", "reply", "inside", "prose", "title", "main", "content", "digest")
 
-    def __init__(self, parent: int, tag: str, marked: bool, inside: bool):
-        self.parent, self.tag, self.marked, self.inside = parent, tag, marked, inside
+    def __init__(self, parent: int, tag: str, marked: bool = False, by_name: bool = False, reply: bool = False, inside: bool = False):
+        self.parent, self.tag, self.marked, self.by_name, self.reply, self.inside = parent, tag, marked, by_name, reply, inside
         self.prose, self.title, self.main = tag == "p", tag == "h1", tag in ("article", "main")
         self.content: list[str] = [tag]
         self.digest = 0
@@ -78,7 +78,7 @@ class Page:
     """A page as a flat list of elements, parents first, and its pieces of text in order."""
 
     def __init__(self, html: str):
-        self.elements = [Element(0, "", False, False)]
+        self.elements = [Element(0, "")]
         self.open = [0]
         self.pieces: list[tuple[int, str | None]] = []
         at = 0
@@ -95,6 +95,35 @@ class Page:
             self._text(html[at:])
         while len(self.open) > 1:
             self._end()
+        for tag in ("main", "article"):
+            self._free(tag)
+
+    def _free(self, tag: str) -> None:
+        """Unmark what encloses the longest element of this tag, if only names mark it and less text would stay without it.
+
+        Pages wrap their article in elements named after what stands beside it,
+        such as "content-sidebar-wrap". Readers' comments can be articles too, so
+        those count only where there is no other.
+        """
+        if not any(e.tag == tag for e in self.elements):
+            return
+        lost, named, replies = ([False] * len(self.elements) for _ in range(3))
+        for i, e in enumerate(self.elements[1:], 1):
+            lost[i] = lost[e.parent] or e.marked and not e.by_name
+            named[i] = named[e.parent] or e.marked and e.by_name
+            replies[i] = replies[e.parent] or e.reply
+        sizes = [0] * len(self.elements)
+        for i, text in self.pieces:
+            sizes[i] += len("".join(text.split())) if text else 0
+        for i in range(len(self.elements) - 1, 0, -1):
+            if not self.elements[i].marked:
+                sizes[self.elements[i].parent] += sizes[i]
+        found = [i for i, e in enumerate(self.elements) if e.tag == tag and not lost[i]]
+        longest = max(found, key=lambda i: (not replies[i], sizes[i]), default=0)
+        if named[longest] and sizes[longest] > sizes[0]:
+            while longest:
+                self.elements[longest].marked = False
+                longest = self.elements[longest].parent
 
     def _text(self, text: str) -> None:
         text = unescape(text) if "&" in text else text
@@ -114,12 +143,12 @@ class Page:
             self._close(*SIBLINGS[tag])
         names = {w for v in NAMES.findall(attributes) for w in PARTS.findall(v.lower())} if "=" in attributes else frozenset()
         above = self.elements[self.open[-1]]
-        marked = tag in NEVER or not names.isdisjoint(MARKS)
-        if not above.inside:
-            marked = marked or tag == "header" or not names.isdisjoint(HEADS)
+        by_tag = tag in NEVER or tag == "header" and not above.inside
+        by_name = not names.isdisjoint(MARKS) or not above.inside and not names.isdisjoint(HEADS)
+        reply = not names.isdisjoint(REPLIES) and tag not in ("html", "body", "main")
         if tag in ("html", "body", "main", "article"):
-            marked = not names.isdisjoint(REPLIES) and tag == "article"
-        self.elements.append(Element(self.open[-1], tag, marked, above.inside or tag == "article"))
+            by_tag, by_name = reply, False
+        self.elements.append(Element(self.open[-1], tag, by_tag or by_name, not by_tag, reply, above.inside or tag == "article"))
         self.open.append(len(self.elements) - 1)
 
     def _end_tag(self, tag: str) -> None:

@@ -18,6 +18,17 @@ def test_article_text_without_what_surrounds_it():
     assert [Page(t).main_text(frozenset()) for t in ("", "a < b", "<p>open", "<<>>" * 3)][:3] == ["", "a < b", "open"]
 
 
+def test_an_article_outlives_the_names_of_what_encloses_it():
+    article, aside = "<article><h1>T</h1><p>The whole story</article>", "<div class=sidebar><article>Tip</article></div>"
+    comments = "<section id=comments><article>A comment longer than the story itself</article></section>"
+    text = lambda body: Page(f"<body>{body}</body>").main_text(frozenset())
+    for wrap in ("content-sidebar-wrap", "layout no-sidebar", "comments-open"):
+        assert text(f"<div>Menu</div><div class='{wrap}'><div id=search-page>{article}</div>{aside}</div>") == "T\n\nThe whole story"
+    assert text(f"<div class='no-sidebar'>{article}{comments}</div>") == "T\n\nThe whole story"
+    assert text(f"<div class='no-sidebar'><main>The whole story</main>{aside}</div>") == "The whole story"
+    assert text(f"<div>The whole story</div>{aside}") == text(f"{article}{comments}{aside}")[3:] == "The whole story"
+
+
 def test_recurring_subtrees_go_and_repeated_paragraphs_stay(spark):
     html = "<body><div><ul><li>Start<li>Team</ul></div><div><h1>T{0}</h1><p>Same line</p><p>text {0}</p></div><div>Call us</div></body>"
     pages = [(i, f"https://A.example/{i}", html.format(i)) for i in range(8)] + [(8, None, None), (9, "odd", ""), (10, "http://b.example", "<div>Call us</div>")]
