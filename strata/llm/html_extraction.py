@@ -18,7 +18,9 @@ from strata.llm.html_text import Page
 
 #: A template stands on at least this many different pages of its host, and on this share of them.
 FEWEST_PAGES, SMALLEST_SHARE = 5, 0.1
-#: Template subtrees that are sent to the executors at once.
+#: On so many different pages a subtree is a template, however large the host is.
+ENOUGH_PAGES = 10
+#: Template subtrees that are sent to the executors; more are joined to the pages.
 PART_ROWS = 500_000
 
 
@@ -30,36 +32,57 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _cleaned(pages: DataFrame, template: list[tuple[str, int]], part: int) -> DataFrame:
-    """Replace the html of this part's hosts by the main text; the other pages pass as they are."""
+def _cleaned(pages: DataFrame, template: DataFrame) -> DataFrame:
+    """Replace the html by the main text; the template's subtrees are sent to the pages."""
     by_host: dict[str, set[int]] = {}
-    for host, subtree in template:
-        by_host.setdefault(host, set()).add(subtree)
+    for row in template.collect():
+        by_host.setdefault(row["_host"], set()).add(row["subtree"])
     sent = pages.sparkSession.sparkContext.broadcast(by_host)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("html", "_host", "_part")))
-            texts = [Page(html).main_text(sent.value.get(host, frozenset())) if p == part else html for html, host, p in rows]
-            columns = [pa.array(texts, pa.string()) if n == "html" else c for n, c in zip(batch.schema.names, batch.columns)]
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+            rows = zip(batch.column("html").to_pylist(), batch.column("_host").to_pylist())
+            yield _with_texts(batch, [Page(html).main_text(sent.value.get(host, frozenset())) for html, host in rows])
 
     return pages.mapInArrow(clean, pages.schema)
 
 
+def _cleaned_by_join(pages: DataFrame, seen: DataFrame, template: DataFrame) -> DataFrame:
+    """The same for any number of template subtrees: each page is joined with those it holds."""
+    held = seen.select("_host", "_page", F.explode("subtrees").alias("subtree")).join(template, ["_host", "subtree"])
+    held = held.groupBy("_host", "_page").agg(F.collect_list("subtree").alias("_template"))
+    joined = pages.withColumn("_page", F.xxhash64("html")).join(held, ["_host", "_page"], "left")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.column("html").to_pylist(), batch.column("_template").to_pylist())
+            yield _with_texts(batch, [Page(html).main_text(frozenset(held or ())) for html, held in rows])
+
+    return joined.mapInArrow(clean, joined.schema).select(pages.columns)
+
+
+def _with_texts(batch: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+    columns = [pa.array(texts, pa.string()) if n == "html" else c for n, c in zip(batch.schema.names, batch.columns)]
+    return pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+
 def extract_text(
-    pages: DataFrame, fewest_pages: int = FEWEST_PAGES, smallest_share: float = SMALLEST_SHARE, part_rows: int = PART_ROWS
+    pages: DataFrame,
+    fewest_pages: int = FEWEST_PAGES,
+    smallest_share: float = SMALLEST_SHARE,
+    part_rows: int = PART_ROWS,
+    enough_pages: int = ENOUGH_PAGES,
 ) -> DataFrame:
     """``pages`` with the main ``text`` in place of ``html``.
 
     ``pages`` has ``url`` and ``html``. A subtree is a template if at least
-    ``fewest_pages`` different pages of the host and ``smallest_share`` of them
-    hold it; copies of a page count once, and an article's own paragraphs never
-    count as template. Pages without a usable url share one nameless host. Null
+    ``fewest_pages`` different pages of the host hold it and these are
+    ``smallest_share`` of its pages or ``enough_pages``; copies of a page count
+    once, and an article's own paragraphs never count as template. Pages without a usable url share one nameless host. Null
     and empty pages have an empty text. A column ``text`` is replaced.
 
-    No page moves between tasks. The templates are sent to the pages in parts of
-    about ``part_rows`` subtrees, split by host, with one pass for each part.
+    Up to ``part_rows`` template subtrees are sent to the pages, and no page moves
+    between tasks. More are joined to the pages.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
     pages = pages.drop("text").withColumn("html", text_or_empty("html")).withColumn("_host", host)
@@ -69,15 +92,11 @@ def extract_text(
     seen = stored(seen.dropDuplicates(["_host", "_page"]), "page-subtrees")
     hosts = seen.groupBy("_host").agg(F.count("*").alias("pages"))
     often = seen.select("_host", F.explode("subtrees").alias("subtree")).groupBy("_host", "subtree").agg(F.count("*").alias("n"))
-    template = often.where(F.col("n") >= fewest_pages).join(hosts, "_host").where(F.col("n") >= smallest_share * F.col("pages"))
+    template = often.where(F.col("n") >= fewest_pages).join(hosts, "_host").where(F.col("n") >= F.least(smallest_share * F.col("pages"), F.lit(enough_pages)))
     template = stored(template.select("_host", "subtree"), "site-templates")
-    parts = max(1, -(-template.count() // part_rows))
-    part_of = F.pmod(F.xxhash64("_host"), F.lit(parts)).cast("int")
-    pages = pages.withColumn("_part", part_of)
-    for part in range(parts):
-        rows = [(r["_host"], r["subtree"]) for r in template.where(part_of == part).collect()]
-        pages = _cleaned(pages, rows, part)
-    return pages.withColumnRenamed("html", "text").drop("_host", "_part")
+    few = template.count() <= part_rows
+    pages = _cleaned(pages, template) if few else _cleaned_by_join(pages, seen, template)
+    return pages.withColumnRenamed("html", "text").drop("_host")
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

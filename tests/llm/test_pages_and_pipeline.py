@@ -39,6 +39,14 @@ def test_recurring_subtrees_go_and_repeated_paragraphs_stay(spark):
     assert extract_text(rows.limit(0)).collect() == []
 
 
+def test_a_menu_of_one_section_goes_on_a_large_host(spark):
+    menu = "<div><ul><li>Section start<li>Section team</ul></div>"
+    pages = [(i, f"https://a.example/{i}", f"<body>{menu * (i < 12)}<div><h1>T{i}</h1><p>text {i}</p></div></body>") for i in range(300)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    for part_rows in (1000, 0):
+        assert {r.page_id: r.text for r in extract_text(rows, part_rows=part_rows).collect()} == {i: f"T{i}\n\ntext {i}" for i in range(300)}
+
+
 def test_pipeline_keeps_clean_documents_and_clashing_columns(spark, tmp_path):
     prose = [" ".join(f"{'abcdefgh'[(i * k) % 8]}{(i * 31 + k * k) % 97}" for k in range(60)) + "." for i in range(40)]
     texts = prose + [prose[0], prose[1] + " more"] + [t.upper().replace(" ", "!! ") for t in prose[:30]] + [None, ""]
