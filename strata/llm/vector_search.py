@@ -28,6 +28,8 @@ COMPARED, RECALL = 200, 0.95
 #: Searches that run together; their vectors are sent to all executors.
 TOGETHER = 50_000
 
+FOUND = "query long, place long, first long, distance double"
+
 
 def usable(vector: Column) -> Column:
     """Whether a vector has a direction: components, none null or not finite, not all zero."""
@@ -42,16 +44,20 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _search(queries: DataFrame, graph: DataFrame, places: DataFrame, width: int) -> DataFrame:
-    """The best places of each query, as ``query``, ``place`` and ``distance``; ``queries`` has ``query``, ``place`` and ``vector``."""
+    """The best places of each query, as ``query``, ``place``, ``first`` and ``distance``.
+
+    ``queries`` has ``query``, ``place``, ``first`` and ``vector``. Of places at the
+    same distance, those with the smallest id, ``first``, are better.
+    """
     rows = queries.orderBy("query").collect()
     if not rows:
-        return queries.select("query", "place", F.lit(0.0).alias("distance"))
+        return queries.select("query", "place", "first", F.lit(0.0).alias("distance"))
     spark = queries.sparkSession
     numbers = np.array([r["query"] for r in rows])
     vectors = np.array([r["vector"] for r in rows], np.float64)
     worst = np.full(len(rows), np.inf)
-    found = stored(queries.select("query", "place", F.lit(0.0).alias("distance"), F.lit(False).alias("visited")), "search")
-    best = Window.partitionBy("query").orderBy("distance", "place")
+    found = stored(queries.select("query", "place", "first", F.lit(0.0).alias("distance"), F.lit(False).alias("visited")), "search")
+    best = Window.partitionBy("query").orderBy("distance", "first", "place")
     while True:
         sent = spark.sparkContext.broadcast((numbers, vectors, worst))
 
@@ -71,15 +77,16 @@ def _search(queries: DataFrame, graph: DataFrame, places: DataFrame, width: int)
                         {
                             "query": pa.array(numbers[query[part][near]], pa.int64()),
                             "place": batch.column("place").take(pa.array(of_row[part][near])),
+                            "first": batch.column("first").take(pa.array(of_row[part][near])),
                             "distance": pa.array(distance[near], pa.float64()),
                         }
                     )
 
         reached = found.where(~F.col("visited")).join(graph, "place").select("query", F.col("node").alias("place"))
         asked = reached.groupBy("place").agg(F.collect_set("query").alias("queries")).join(places, "place")
-        new = asked.select("place", "queries", "vector").mapInArrow(measure, "query long, place long, distance double")
+        new = asked.select("place", "first", "queries", "vector").mapInArrow(measure, FOUND)
         every = found.withColumn("visited", F.lit(True)).unionByName(new.withColumn("visited", F.lit(False)))
-        once = every.groupBy("query", "place").agg(F.min("distance").alias("distance"), F.max("visited").alias("visited"))
+        once = every.groupBy("query", "place", "first").agg(F.min("distance").alias("distance"), F.max("visited").alias("visited"))
         before, found = found, stored(once.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= width).drop("_rank"), "search")
         discard(before)
         state = found.groupBy("query").agg(F.max("distance").alias("worst"), F.count("*").alias("n"), F.min("visited").alias("done"))
@@ -101,21 +108,21 @@ def _compared(queries: DataFrame, places: DataFrame, keep: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             here = np.stack(batch.column("vector").to_numpy(zero_copy_only=False)).astype(np.float64)
-            place = batch.column("place").to_numpy()
+            place, first = batch.column("place").to_numpy(), batch.column("first").to_numpy()
             for number, vector in zip(numbers, vectors):
                 distance = np.sqrt(((vector - here) ** 2).sum(axis=1))
                 # All that tie with the last one kept go on.
                 near = distance <= np.partition(distance, min(keep, len(distance)) - 1)[min(keep, len(distance)) - 1]
-                columns = [pa.array(np.full(near.sum(), number)), pa.array(place[near]), pa.array(distance[near])]
-                yield pa.RecordBatch.from_arrays(columns, names=["query", "place", "distance"])
+                columns = [pa.array(np.full(near.sum(), number)), pa.array(place[near]), pa.array(first[near]), pa.array(distance[near])]
+                yield pa.RecordBatch.from_arrays(columns, names=["query", "place", "first", "distance"])
 
-    found = places.select("place", "vector").mapInArrow(measure, "query long, place long, distance double")
+    found = places.select("place", "first", "vector").mapInArrow(measure, FOUND)
     return _first_places(found, keep)
 
 
 def _first_places(found: DataFrame, keep: int) -> DataFrame:
-    order = Window.partitionBy("query").orderBy("distance", "place")
-    return found.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= keep).select("query", "place", "distance")
+    order = Window.partitionBy("query").orderBy("distance", "first", "place")
+    return found.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= keep).select("query", "place", "first", "distance")
 
 
 def _wide_enough(near: DataFrame, true: DataFrame) -> bool:
@@ -139,9 +146,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, width: in
     """
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     rows = rows.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("is_query"))
-    firsts = rows.groupBy("vector").agg(F.min("vec_id").alias("place"))
+    firsts = rows.groupBy("vector").agg(F.min("vec_id").alias("first"))
     # An id that comes with several vectors would name several places; the hash keeps them apart.
-    firsts = stored(firsts.select(F.xxhash64("place", "vector").alias("place"), "vector"), "places")
+    firsts = stored(firsts.select(F.xxhash64("first", "vector").alias("place"), "first", "vector"), "places")
     named = stored(rows.join(firsts, "vector").select("vec_id", "place", "is_query").distinct(), "members")
     one = firsts.select(F.size("vector").alias("n")).first()
     if one is None:
@@ -155,7 +162,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, width: in
     blocks = max(1, -(-asking.count() // TOGETHER))
     results, total, width = [], firsts.count(), max(width, k + 1)
     for block in range(blocks):
-        part = asking.where(F.pmod("place", F.lit(blocks)) == block).select(F.col("place").alias("query"), "place", "vector")
+        part = asking.where(F.pmod("place", F.lit(blocks)) == block).select(F.col("place").alias("query"), "place", "first", "vector")
         # A query's own place and k others hold its k nearest.
         near = _search(part, graph, firsts, width) if width < total else _compared(part, firsts, k + 1)
         if not block and width < total:

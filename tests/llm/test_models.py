@@ -116,3 +116,11 @@ def test_searches_widen_until_they_find_the_nearest(spark):
     found = {(r.query_id, r.vec_id) for r in nearest_vectors(table, F.col("vec_id") % 30 == 0, width=12).collect()}
     exact = ((vectors[::30, None] - vectors) ** 2).sum(axis=2).argsort(axis=1)[:, 1:11]
     assert sum((30 * i, j) in found for i, row in enumerate(exact.tolist()) for j in row) >= 930
+
+
+@pytest.mark.parametrize("width", [20, 400])
+def test_the_smallest_ids_win_at_equal_distance(spark, width):
+    steps = np.concatenate([np.zeros((1, 16)), np.eye(16), -np.eye(16)])
+    table = spark.createDataFrame([(i, (2 + v).tolist()) for i, v in enumerate(steps)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") == 0, width=width).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 11))
