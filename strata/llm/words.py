@@ -131,11 +131,8 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def words(texts: pa.Array, letters: np.ndarray) -> Words:
-    """The words of ``texts``, runs of the bytes in ``letters``, with A-Z in lower case."""
-    data, starts = text_bytes(texts)
-    if not len(data):
-        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.empty(0, np.int64))
+def word_spans(data: np.ndarray, starts: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of the bytes in ``letters`` begins and ends; no run goes on over a text's end."""
     inside = letters[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -143,6 +140,14 @@ def words(texts: pa.Array, letters: np.ndarray) -> Words:
     edges = starts[(starts > 0) & (starts < len(data))]
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
-    begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def words(texts: pa.Array, letters: np.ndarray) -> Words:
+    """The words of ``texts``, runs of the bytes in ``letters``, with A-Z in lower case."""
+    data, starts = text_bytes(texts)
+    if not len(data):
+        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.empty(0, np.int64))
+    begin, end = word_spans(data, starts, letters)
     last = LOWER[data[end - 1]].astype(np.int64) + 256 * LOWER[data[np.maximum(end - 2, begin)]].astype(np.int64)
     return Words(mixed(ByteRanges(LOWER[data]).hashes(begin, end)), np.searchsorted(begin, starts), last)
