@@ -32,14 +32,18 @@ def landing_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.repartition(int(tasks)) if tasks and "xml" in df.columns else df
 
 
-def xml_files(spark: SparkSession, paths: str | list[str], location: str | None = None) -> DataFrame:
+def xml_files(
+    spark: SparkSession, paths: str | list[str], location: str | None = None, name_filter: str | None = None
+) -> DataFrame:
     """XML files of folders, globs or single paths in the shape of a landing table.
 
+    With ``name_filter``, such as ``*.xml``, only files whose names match are read.
+
     Each file is one row and is never cut. ``path`` is the file's URI,
     ``arrived_at`` its modification time and ``doc_id`` a hash of both, so a file
     keeps its id as long as it is not changed.
     """
-    files = spark.read.text(paths, wholetext=True).select(
+    files = spark.read.text(paths, wholetext=True, pathGlobFilter=name_filter).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("at"),
         F.col("value").alias("xml"),
@@ -53,12 +57,12 @@ def xml_files(spark: SparkSession, paths: str | list[str], location: str | None
     )
 
 
-def location_files(spark: SparkSession, locations: DataFrame, location: str) -> DataFrame:
+def location_files(spark: SparkSession, locations: DataFrame, location: str, name_filter: str | None = None) -> DataFrame:
     """The files of one named storage location, wherever its base URI points; its name matches in any case."""
     row = locations.where(F.lower("location") == location.lower()).select("location", "base_uri").first()
     if row is None:
         raise ValueError(f"no storage location is named {location}")
-    return xml_files(spark, row.base_uri, row.location)
+    return xml_files(spark, row.base_uri, row.location, name_filter)
 
 
 def text_profile(docs: DataFrame) -> DataFrame:
