@@ -36,7 +36,7 @@ def unique_name(base: str) -> str:
     return f"{base}_{uuid.uuid4().hex[:10]}"
 
 
-def write_table(df: DataFrame, name: str) -> DataFrame:
+def write_table(df: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
     """Create or replace table ``name`` with ``df`` and return the table as written.
 
     Re-running under the same name replaces the content and schema; nothing
@@ -46,7 +46,7 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     new = unique_name(f"{name}_new")
-    df.write.format("parquet").saveAsTable(new)
+    df.write.format(file_format).saveAsTable(new)
     drop_tables(spark, [name])
     spark.sql(f"ALTER TABLE {quote(new)} RENAME TO {quote(name)}")
     return spark.table(name)

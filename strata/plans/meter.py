@@ -311,6 +311,19 @@ def latest_readings(chans: DataFrame) -> DataFrame:
     return readings(latest_channels(chans))
 
 
+def with_slots(sets: DataFrame) -> DataFrame:
+    """Sets whose period splits evenly by the declared number of readings, ``n_slots``, into slots of ``slot_us`` microseconds.
+
+    A set qualifies when both period ends are known, the end is after the
+    start and the declared count is a positive integer.
+    """
+    declared = trim_text("declared_text")
+    n = F.when(declared.rlike(r"^[0-9]+$"), declared.try_cast("bigint"))
+    span_us = F.timestamp_diff("MICROSECOND", F.col("mon_start"), F.col("mon_end"))
+    split = sets.select("*", n.alias("n_slots"), span_us.alias("_span_us")).where("n_slots > 0 AND _span_us > 0")
+    return split.withColumn("slot_us", F.floor(F.col("_span_us") / F.col("n_slots")).cast("bigint")).drop("_span_us")
+
+
 def reading_intervals(rows: DataFrame) -> DataFrame:
     """Split each qualifying set's period evenly by its declared reading count.
 
@@ -319,16 +332,9 @@ def reading_intervals(rows: DataFrame) -> DataFrame:
     (end - start) / n truncated to whole microseconds; reading k covers
     [start + k * step, start + (k + 1) * step). Readings past n run on.
     """
-    declared = trim_text("declared_text")
-    n = F.when(declared.rlike(r"^[0-9]+$"), declared.cast("bigint"))
-    span_us = F.timestamp_diff("MICROSECOND", F.col("mon_start"), F.col("mon_end"))
-    step_us = F.floor(span_us / n).cast("bigint")
-    qualifies = (
-        F.col("mon_start").isNotNull() & F.col("mon_end").isNotNull() & (span_us > 0) & n.isNotNull() & (n > 0)
-    )
-    begin = F.timestamp_add("MICROSECOND", F.col("reading_pos") * step_us, F.col("mon_start"))
-    return rows.where(qualifies).select(
+    begin = F.timestamp_add("MICROSECOND", F.col("reading_pos") * F.col("slot_us"), F.col("mon_start"))
+    return with_slots(rows).select(
         *rows.columns,
         begin.alias("interval_start"),
-        F.timestamp_add("MICROSECOND", step_us, begin).alias("interval_end"),
+        F.timestamp_add("MICROSECOND", F.col("slot_us"), begin).alias("interval_end"),
     )

@@ -414,21 +414,29 @@ def meter_version_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def meter_missing_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Days without any delivery between a channel's first and last delivered day.
+    """Days without any delivery between a channel's first and last delivered day."""
+    return days_without_delivery(channel_days(_channels(spark, base_dir, sets=False)))
 
-    The calendar of each channel is generated from its first and last day, so
-    its size is bounded by the span of days, not by the number of files.
-    """
+
+def channel_days(chans: DataFrame) -> DataFrame:
+    """The days that each channel delivered, once each, with or without readings."""
     ch = F.col("ch")
-    days = (
-        _channels(spark, base_dir, sets=False)
-        .select(
+    return (
+        chans.select(
             F.get(ch["ChannelID"], 0)["@ServicePointChannelID"].alias("servicepointchannelid"),
             F.to_date(wall_clock(ch["@StartDate"])).alias("day"),
         )
         .where(F.col("servicepointchannelid").isNotNull() & F.col("day").isNotNull())
         .distinct()
     )
+
+
+def days_without_delivery(days: DataFrame) -> DataFrame:
+    """The dates between each channel's first and last day that it lacks.
+
+    The calendar of each channel is generated from its first and last day, so
+    its size is bounded by the span of days, not by the number of files.
+    """
     span = days.groupBy("servicepointchannelid").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = span.select(
         "servicepointchannelid",
@@ -489,7 +497,11 @@ def _latest_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def meter_hourly_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly energy per channel from the latest delivery of each channel-day."""
-    rows = _latest_intervals(spark, base_dir)
+    return hourly_usage(_latest_intervals(spark, base_dir))
+
+
+def hourly_usage(rows: DataFrame) -> DataFrame:
+    """Sum and counts of reading values per channel and hour, each reading in the hour where its interval starts."""
     # Counted from the day's start: truncating a timestamp would pass through the session's time zone.
     hour_start = F.timestamp_add("HOUR", F.hour("interval_start"), F.to_date("interval_start").cast("timestamp_ntz"))
     return rows.groupBy("servicepointchannelid", hour_start.alias("hour_start")).agg(
