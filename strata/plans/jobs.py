@@ -77,8 +77,11 @@ def run_meter_job(
     ``files`` is a landing table as a DataFrame, or the path of XML files (a
     folder, a glob or a list); ``location``, when given, keeps only files of that
     named storage location. A broken file is left out and listed in
-    ``quarantine_table`` if one is named; ``fail_on_broken`` ends the run instead. The parsed files are written once as a columnar table, which the
-    layers read a few columns of and which is dropped at the end. Raw and flat are dropped once stage is written;
+    ``quarantine_table`` if one is named; ``fail_on_broken`` ends the run instead.
+
+    The raw layer holds each Channel whole, with fields that no schema names, and
+    the stage layer is unnested from that. What several layers need is written
+    once and dropped at the end. Raw and flat are dropped once stage is written;
     the returned rows are read from the stage table, which stays.
 
     Only the ``layers`` asked for are built.
@@ -89,8 +92,12 @@ def run_meter_job(
     is off unless asked for; the flat layer holds the same subtrees once.
     """
     names = {layer: name for layer, name in layer_names(base_table, run_time, run_id).items() if layer in layers}
-    parsed, shared = meter.parse_meter(_landing(spark, files, location)), unique_name(f"{base_table}_parsed")
-    if len(layers) > 1 or quarantine_table or fail_on_broken:
+    docs = _landing(spark, files, location)
+    parsed, shared = meter.parse_meter(docs), unique_name(f"{base_table}_parsed")
+    records, whole = meter.channel_records(docs.select("doc_id", "xml")), unique_name(f"{base_table}_whole")
+    if {"raw", "stage"} <= set(layers):
+        records = write_table(records, whole)
+    if quarantine_table or fail_on_broken:
         parsed = write_table(parsed, shared)
     try:
         if fail_on_broken and (broken := parsed.where(~F.col("doc.ok")).select("path", "doc.reason").first()):
@@ -105,18 +112,14 @@ def run_meter_job(
         chans = meter.channels(parsed)
         report = RunReport(tables=dict(names))
         build = {
-            "raw": lambda: chans.select(
-                "doc_id",
-                F.col("channel_pos").cast("int").alias("channel_pos"),
-                F.parse_json(render_json(F.col("ch"), schemas.channel_type())).alias("channels_channel"),
-            ),
+            "raw": lambda: records.select("doc_id", "channel_pos", F.parse_json("record").alias("channels_channel")),
             "flat": lambda: meter.flat(chans, subtrees=True),
-            "stage": lambda: meter.stage(chans, limit, subtrees=stage_subtrees),
+            "stage": lambda: meter.stage(records, limit, subtrees=stage_subtrees),
         }
         for layer, name in names.items():
             report.rows[layer] = write_table(build[layer](), name).count()
     finally:
-        drop_tables(spark, [shared])
+        drop_tables(spark, [shared, whole])
     if "stage" not in names:
         return report
     if drop_intermediates:

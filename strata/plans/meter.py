@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import NUMBER_WITH_EXPONENT, number_or_null, trim_text, wall_clock
-from strata.functions.values import follow, render_json, single
+from strata.functions.values import follow, render_json
 from strata.functions.xmldoc import n_items, parse_document, parse_documents
+from strata.operators.records import whole_records
 from strata.plans import schemas
 
 DEFAULT_MEASURE_LIMIT = 2.0
@@ -206,72 +207,97 @@ READING_COLUMNS = (
 )
 
 
-def stage(chans: DataFrame, limit: float = DEFAULT_MEASURE_LIMIT, subtrees: bool = False) -> DataFrame:
-    """Classic stage layer (faithful to its definition, lossy on purpose).
+def channel_records(docs: DataFrame) -> DataFrame:
+    """Every Channel of each well-formed file, whole, as JSON in ``record``; see :mod:`strata.operators.records`."""
+    channel = (F.col("root_tag") == schemas.METER_ROOT) & (F.col("record_tag") == schemas.METER_RECORD)
+    return whole_records(docs).where(channel).withColumnRenamed("tag_pos", "channel_pos").drop("record_pos", "root_tag", "record_tag", "n_values", "error")
+
+
+_ENTRIES = "map<string,string>"
+
+
+def _at(value: Column | str, *steps: str) -> Column:
+    """The value at a path of keys as text; null if a step misses or meets a list."""
+    return F.get_json_object(value, "$" + "".join(f"['{step}']" for step in steps))
+
+
+def stage(records: DataFrame, limit: float = DEFAULT_MEASURE_LIMIT, subtrees: bool = False) -> DataFrame:
+    """Classic stage layer (faithful to its definition, lossy on purpose), from :func:`channel_records`.
 
     The stage query unnests, per channel, (b) the entries of the interval-set
     value, (p) the items of the readings value and (q) the entries of each
     item, then keeps rows whose entry value is a number below ``limit`` and
-    whose ``b`` entry carries a period start. In the one-or-many view this is:
+    whose ``b`` entry has a readable period start. So:
 
     * the interval-set value must be a single object (two sets make the
       readings path NULL, so the channel is lost);
-    * its ``b`` entries with ``@StartTime`` are the period element under either
-      spelling, when it occurs once;
+    * its ``b`` entries are all objects in it with a ``@StartTime``;
     * the readings value must be a list (a lone reading is an object whose
       entries are strings, which unnest to nothing);
     * every attribute of every reading that is a number below ``limit`` is a
       measure, so statuses 0 and 1 become measures and values of 2 or more
       are lost.
 
-    The three unnests are stacked generators on the same channel row; there is
-    no join and no shuffle.
+    The unnests are stacked generators on the same row; there is no join and no
+    shuffle. ``subtrees`` adds the two interval-set subtrees to every row.
     """
-    ctype = schemas.channel_type()
-    ch = F.col("ch")
-    one_set, set_type = follow(ch, ctype, ["ContiguousIntervalSets", "ContiguousIntervalSet"])
-    one_set, set_type = single(one_set, set_type)
-    periods = F.filter(
-        F.array(F.when(F.size(one_set["TimePerod"]) == 1, F.get(one_set["TimePerod"], 0)),
-                F.when(F.size(one_set["TimePeriod"]) == 1, F.get(one_set["TimePeriod"], 0))),
-        lambda e: e["@StartTime"].isNotNull(),
-    )
-    reading_value, _ = step_readings(one_set, set_type)
-    reading_list = F.when(F.size(reading_value) > 1, reading_value)
-    header = [
+    one_set = _at("record", "ContiguousIntervalSets", "ContiguousIntervalSet")
+    channel = records.select(
         "doc_id",
-        *channel_header(ch),
-    ]
-    extra = subtree_columns(ch, 2) if subtrees else []
-    b = chans.select(*header, *extra, F.explode(periods).alias("b"), reading_list.alias("reading_list"))
-    p = b.select(*b.columns[:-1], F.explode("reading_list").alias("p")).drop("reading_list")
-    attrs = F.filter(
-        F.transform(F.array(F.col("p")["@VALUE"], F.col("p")["@STATUSREF"]), lambda v: number_or_null(v, NUMBER_WITH_EXPONENT)),
-        lambda v: v.isNotNull() & (v < F.lit(limit)),
+        wall_clock(_at("record", "@StartDate")).alias("reading_startdate"),
+        wall_clock(_at("record", "@EndDate")).alias("reading_enddate"),
+        _at("record", "@TimeZone").alias("ch_timezone"),
+        _first(_at("record", "ChannelID"), "@ServicePointChannelID").alias("servicepointchannelid"),
+        *([F.parse_json(_at("record", "ContiguousIntervalSets")).alias("contig_interval_sets")] if subtrees else []),
+        F.when(one_set.startswith("{"), one_set).alias("one_set"),
+    )
+    if subtrees:
+        channel = channel.withColumn("contig_interval_set", F.parse_json("one_set"))
+    kept = [c for c in channel.columns if c != "one_set"]
+
+    entries = F.filter(F.map_values(F.from_json("one_set", _ENTRIES)), lambda e: e.startswith("{"))
+    periods = F.transform(
+        entries, lambda e: F.struct(wall_clock(_at(e, "@StartTime")).alias("mon_start"), wall_clock(_at(e, "@EndTime")).alias("mon_end"))
     )
-    q = p.select(
-        *[c for c in p.columns if c not in ("b", "p")],
-        F.explode(attrs).alias("the_measure"),
-        wall_clock(F.col("b")["@StartTime"]).alias("mon_start"),
-        wall_clock(F.col("b")["@EndTime"]).alias("mon_end"),
+    readings_value = _at("one_set", "Readings", "Reading")
+    items = F.from_json(F.when(readings_value.startswith("["), readings_value), "array<string>")
+    attributes = F.transform(
+        F.filter(items, lambda i: i.startswith("{")),
+        lambda i: F.map_values(F.map_filter(F.from_json(i, _ENTRIES), lambda k, _: k.startswith("@"))),
+    )
+    measures = F.transform(F.flatten(attributes), lambda v: number_or_null(v, NUMBER_WITH_EXPONENT))
+    unnested = (
+        channel.select(*kept, F.filter(measures, lambda m: m < limit).alias("measures"), F.filter(periods, lambda b: b["mon_start"].isNotNull()).alias("periods"))
+        .select(*kept, "measures", F.inline("periods"))
+        .select(*kept, "mon_start", "mon_end", F.explode("measures").alias("the_measure"))
+    )
+    columns = ["doc_id", "reading_startdate", "reading_enddate", "ch_timezone", "servicepointchannelid"]
+    columns += ["contig_interval_sets", "contig_interval_set"] if subtrees else []
+    return unnested.select(*columns, "the_measure", "mon_start", "mon_end")
+
+
+def _first(value: Column, key: str) -> Column:
+    """``key`` of an element that occurs once, or of the first of several."""
+    return F.when(value.startswith("["), F.get_json_object(value, f"$[0]['{key}']")).otherwise(_at(value, key))
+
+
+def interval_set_entries(records: DataFrame) -> DataFrame:
+    """Each entry of each interval set in :func:`channel_records`: its key, kind and JSON value, whatever it is."""
+    outer = _at("record", "ContiguousIntervalSets")
+    # Lists at both steps: an element that occurs once is put into a list of its own.
+    outers = F.from_json(_as_list(outer), "array<string>")
+    sets = F.flatten(F.transform(outers, lambda o: F.coalesce(F.from_json(_as_list(_at(o, "ContiguousIntervalSet")), "array<string>"), F.array())))
+    per_set = records.select("doc_id", "channel_pos", F.posexplode(sets).alias("set_pos", "s"))
+    entries = F.explode(F.from_json(F.when(F.col("s").startswith("{"), F.col("s")), "map<string,variant>")).alias("entry_key", "entry")
+    kind = F.lower(F.regexp_extract(F.schema_of_variant("entry"), "^[A-Z]+", 0))
+    named = F.when(kind == "array", "list").when(kind == "void", "null").otherwise(kind)
+    return per_set.select("doc_id", "channel_pos", "set_pos", entries).select(
+        "doc_id", "channel_pos", "set_pos", "entry_key", named.alias("entry_kind"), F.to_json("entry").alias("entry_json")
     )
-    order = [
-        "doc_id",
-        "reading_startdate",
-        "reading_enddate",
-        "ch_timezone",
-        "servicepointchannelid",
-        *(["contig_interval_sets", "contig_interval_set"] if subtrees else []),
-        "the_measure",
-        "mon_start",
-        "mon_end",
-    ]
-    return q.select(*order)
 
 
-def step_readings(one_set: Column, set_type: T.DataType) -> tuple[Column, T.DataType]:
-    """The readings value of a single interval set: ``Readings`` then ``Reading``."""
-    return follow(one_set, set_type, ["Readings", "Reading"])
+def _as_list(value: Column) -> Column:
+    return F.when(value.startswith("["), value).otherwise(F.concat(F.lit("["), value, F.lit("]")))
 
 
 MEASURE_COLUMNS = ("ch_timezone", "servicepointchannelid", "the_measure", "mon_start", "mon_end")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import number_or_null, trim_text, utc_instant, utc_offset_text, wall_clock
-from strata.functions.values import follow, object_entries, value_kind
+from strata.functions.values import follow, value_kind
 from strata.functions.xmldoc import n_items, parse_documents
 from strata.plans import meter, schemas
 from strata.plans.layers import write_table
@@ -522,19 +522,7 @@ def meter_load_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flatten_object(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per entry of each interval-set object, whatever the entry's type."""
-    ch = F.col("ch")
-    set_type = schemas.interval_set_type()
-    per_set = _channels(spark, base_dir).select(
-        "doc_id",
-        F.col("channel_pos").cast("int").alias("channel_pos"),
-        F.posexplode(meter.channel_sets(ch)).alias("set_pos", "s"),
-    )
-    return per_set.select(
-        "doc_id",
-        "channel_pos",
-        F.col("set_pos").cast("int").alias("set_pos"),
-        F.inline(object_entries(F.col("s"), set_type)),
-    )
+    return meter.interval_set_entries(meter.channel_records(_docs(spark, base_dir).select("doc_id", "xml")))
 
 
 def path_nested(spark: SparkSession, base_dir: str) -> DataFrame:

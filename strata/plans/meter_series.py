@@ -162,8 +162,9 @@ def _typical(history: DataFrame, until: str) -> DataFrame:
 def forecast(daily: DataFrame, first_day: date, n_days: int) -> DataFrame:
     """Expected use of each channel on each of ``n_days`` days from ``first_day`` on, from the days before only.
 
-    Each channel's method is the one that would have forecast its last ``n_days``
-    days of history best; without such days it is the median.
+    A channel's forecast is its median day, unless another method would have been
+    clearly better over the last ``n_days`` days of history: by a fifth at least, on
+    half of these days or more.
     """
     history = daily.where(F.col("total_kwh").isNotNull() & (F.col("day") < F.lit(first_day)))
     history = history.select("servicepointchannelid", "day", "total_kwh").withColumn("now", F.lit(first_day))
@@ -171,8 +172,10 @@ def forecast(daily: DataFrame, first_day: date, n_days: int) -> DataFrame:
     tested = history.where("day >= tested_from").withColumn("weekday", F.dayofweek("day"))
     tested = tested.join(_typical(history, "tested_from"), ["servicepointchannelid", "weekday"])
     errors = [F.avg(F.abs(F.col("total_kwh") - F.col(c))) for c in METHODS]
-    best = tested.groupBy("servicepointchannelid").agg(F.array(*errors).alias("errors"))
-    best = best.select("servicepointchannelid", F.array_position("errors", F.array_min("errors")).cast("int").alias("method"))
+    best = tested.groupBy("servicepointchannelid").agg(F.array(*errors).alias("errors"), F.count("*").alias("n"))
+    least = F.array_min("errors")
+    clear = (2 * F.col("n") >= n_days) & (least < 0.8 * F.col("errors")[0])
+    best = best.select("servicepointchannelid", F.when(clear, F.array_position("errors", least).cast("int")).alias("method"))
 
     ahead = F.explode(F.sequence(F.lit(0), F.lit(n_days - 1))).alias("ahead")
     days = history.select("servicepointchannelid").distinct().select("*", ahead)

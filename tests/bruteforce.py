@@ -91,7 +91,7 @@ def meter_stage(docs, limit=2.0):
                 continue
             rs = s.get("Readings")
             r = rs.get("Reading") if isinstance(rs, dict) else None
-            entries = [e for e in s.values() if isinstance(e, dict) and e.get("@StartTime") is not None]
+            entries = [e for e in s.values() if isinstance(e, dict) and wall(e.get("@StartTime")) is not None]
             if not isinstance(r, list):
                 continue
             for e in entries:

@@ -24,8 +24,8 @@ def test_meter_readings_whole_table(spark, data_dir):
 
 
 def test_meter_stage_whole_table(spark, data_dir):
-    chans = meter.channels(meter.parse_meter(landing_table(spark, data_dir, "meter_docs")))
-    got = sorted(tuple(r) for r in meter.stage(chans).collect())
+    records = meter.channel_records(landing_table(spark, data_dir, "meter_docs"))
+    got = sorted(tuple(r) for r in meter.stage(records).collect())
     assert got == sorted(bruteforce.meter_stage(_docs(data_dir, "meter_docs")))
 
 

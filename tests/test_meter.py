@@ -1,6 +1,9 @@
 """Meter jobs against the brute-force reader, on hand-built odd channels."""
 
+import json
+
 import bruteforce
+import xmltree
 from conftest import landing
 from pyspark.sql import functions as F
 
@@ -48,14 +51,34 @@ def test_readings_match_brute_force(spark):
 
 
 def test_stage_matches_brute_force(spark):
-    chans = meter.channels(meter.parse_meter(landing(spark, DOCS)))
-    got = sorted(tuple(r) for r in meter.stage(chans).collect())
+    got = sorted(tuple(r) for r in meter.stage(meter.channel_records(landing(spark, DOCS))).collect())
     assert got == sorted(bruteforce.meter_stage(DOCS))
     # Statuses 0 and 1 become measures, 2.5 is lost; a lone reading and two sets give nothing.
     assert sorted(r[5] for r in got if r[0] == 1) == [0.0, 0.5, 1.0]
     assert not [r for r in got if r[0] in (2, 3)]
 
 
+def test_stage_takes_every_attribute_and_only_readable_starts(spark):
+    whole = DOCS[0][1].replace('STATUSREF="1"/>', 'STATUSREF="1" EXTRA="0.25"/>')
+    docs = [(1, whole), (2, whole.replace('StartTime="2026-03-08T00:00:00-05:00"', 'StartTime="unreadable"'))]
+    got = sorted(tuple(r) for r in meter.stage(meter.channel_records(landing(spark, docs))).collect())
+    assert got == sorted(bruteforce.meter_stage(docs)) and [r[5] for r in got] == [0.0, 0.25, 0.5, 1.0]
+
+
+def test_entries_of_interval_sets_are_whole(spark):
+    docs = [*DOCS, (7, DOCS[0][1].replace("<Readings>", "<Note>{a}</Note><Empty/><Extra k='1'/><Readings>"))]
+    rows = meter.interval_set_entries(meter.channel_records(landing(spark, docs))).collect()
+    got = {(r.doc_id, r.channel_pos, r.set_pos, r.entry_key): (r.entry_kind, json.loads(r.entry_json)) for r in rows}
+    kinds = {str: "string", dict: "object", list: "list", type(None): "null"}
+    assert got == {
+        (doc_id, at, set_pos, key): (kinds[type(value)], value)
+        for doc_id, xml in docs
+        for _, at, ch in bruteforce.channels(doc_id, xml)
+        for set_pos, s in enumerate(bruteforce.sets_of(ch))
+        for key, value in (xmltree.value(s) or {}).items()
+    }
+
+
 def test_flat_counts(spark):
     chans = meter.channels(meter.parse_meter(landing(spark, DOCS)))
     got = {(r.doc_id, r.channel_pos): (r.n_interval_sets, r.n_readings) for r in meter.flat(chans).collect()}
