@@ -25,7 +25,6 @@ from xml.parsers.expat import errors
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Rows that are passed on at once.
@@ -66,7 +65,7 @@ class _Document:
         self.closed = False
         self.fault: xml.parsers.expat.ExpatError | None = None
         self._open: list[tuple[str, _Element]] = []
-        self._seen: dict[str, int] = {}
+        self.seen: dict[str, int] = {}
         parser = xml.parsers.expat.ParserCreate("utf-8")
         parser.buffer_text = True
         parser.StartElementHandler, parser.EndElementHandler = self._start, self._end
@@ -91,7 +90,7 @@ class _Document:
         if not self._open:
             self.closed = True
         elif len(self._open) == 1:
-            at = self._seen[tag] = self._seen.get(tag, -1) + 1
+            at = self.seen[tag] = self.seen.get(tag, -1) + 1
             value = element.json()
             self.records.append((len(self.records), at, self.root, tag, value, element.n_values))
         else:
@@ -152,6 +151,22 @@ def whole_records(docs: DataFrame) -> DataFrame:
     return _rows(docs, f"{RECORD_COLUMNS}, error string", read)
 
 
+def document_summaries(docs: DataFrame) -> DataFrame:
+    """For each document in the column ``xml``, which they replace: its ``error`` or ``root_tag``, and ``children``.
+
+    ``children`` counts the elements directly under the root by tag, as a JSON object.
+    """
+
+    def read(text: str) -> list[tuple]:
+        document = _Document(_content(text))
+        if document.fault is not None:
+            return [(str(document.fault), None, None)]
+        counts = ",".join(f"{quoted(tag)}:{last + 1}" for tag, last in document.seen.items())
+        return [(None, document.root, f"{{{counts}}}")]
+
+    return _rows(docs, "error string, root_tag string, children string", read)
+
+
 def salvaged_records(docs: DataFrame) -> DataFrame:
     """The whole records that broken documents in the column ``xml`` still hold; well-formed ones give no rows.
 

@@ -1,4 +1,4 @@
-"""Reshaping documents into rows: records to rows, sibling lists, renames."""
+"""Reshaping documents into rows: sibling lists."""
 
 from __future__ import annotations
 
@@ -29,15 +29,3 @@ def zip_lists(df: DataFrame, list_cols: list[str], keep: list[str] | None = None
         F.col("pos").cast("int").alias("pos"),
         *[blank_to_null(F.col("_r")[c]).alias(c) for c in list_cols],
     )
-
-
-def rename_paths(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns whose names are dotted paths; unknown names are ignored."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present)
-
-
-def records_to_rows(df: DataFrame, records: str, pos: str = "pos", name: str = "record") -> DataFrame:
-    """One row per item of a repeated record column, with its 0-based position."""
-    others = [c for c in df.columns if c != records]
-    return df.select(*others, F.posexplode(records).alias(pos, name)).withColumn(pos, F.col(pos).cast("int"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.fold import fold_case, fold_name
 from strata.functions.text import SIGNED_DECIMAL, UNSIGNED_DECIMAL, blank_to_null, number_or_null, trim_text
 from strata.functions.xmldoc import n_items, parse_documents
+from strata.operators.records import document_summaries, whole_records
 from strata.plans import schemas
 from strata.plans.layers import write_table
 from strata.sources.landing import SOURCES, landing_table, resolve_locations, text_profile
@@ -72,17 +73,44 @@ def _stocks(spark: SparkSession, base_dir: str) -> DataFrame:
 # Books ---------------------------------------------------------------------
 
 
-def xml_file_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Book records with every field a string exactly as written (no type guessing)."""
-    b = F.col("book")
-    return _books(spark, base_dir).select(
+def scan_records(docs: DataFrame, tag: str, attributes: list[str], fields: list[str], rejects_table: str | None = None, fail_on_broken: bool = False) -> DataFrame:
+    """The elements ``tag`` directly under the root of each file, whatever the root, with the declared fields as text.
+
+    Names match as written. Nothing is retyped; an empty or missing field is
+    null, and of a field that repeats the last one counts. A broken file is left
+    out and listed in ``rejects_table`` if one is named; with ``fail_on_broken`` it
+    ends the job instead.
+    """
+    rows = whole_records(docs.select("doc_id", "path", "xml"))
+    if fail_on_broken:
+        message = F.concat(F.lit("not a well-formed XML file: "), F.coalesce("path", F.lit("?")), F.lit(", "), F.col("error"))
+        rows = rows.where(F.when(F.col("error").isNull(), True).otherwise(F.raise_error(message).cast("boolean")))
+    elif rejects_table:
+        write_table(rows.where("error IS NOT NULL").select("doc_id", "path", "error"), rejects_table)
+    record = F.col("record")
+    return rows.where(F.col("record_tag") == tag).select("doc_id", F.col("tag_pos").alias("pos"), F.parse_json("record").alias("record")).select(
         "doc_id",
-        "book_pos",
-        b["@id"].alias("id"),
-        *[blank_to_null(b[f]).alias(f) for f in schemas.BOOK_FIELDS],
+        "pos",
+        *(F.try_variant_get(record, f"$['@{name}']", "string").alias(name) for name in attributes),
+        *(_field_text(record, name).alias(name) for name in fields),
     )
 
 
+def _field_text(record: Column, name: str) -> Column:
+    """The text of a record's child element, also if it has attributes."""
+    last = F.coalesce(
+        F.element_at(F.try_variant_get(record, f"$['{name}']", "array<variant>"), -1), F.try_variant_get(record, f"$['{name}']", "variant")
+    )
+    text = F.when(F.schema_of_variant(last) == "STRING", F.try_variant_get(last, "$", "string"))
+    return F.coalesce(text, F.try_variant_get(last, "$['#text']", "string"))
+
+
+def xml_file_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Book records with every field a string exactly as written (no type guessing)."""
+    rows = scan_records(landing_table(spark, base_dir, "book_docs"), schemas.BOOK_RECORD, ["id"], list(schemas.BOOK_FIELDS))
+    return rows.withColumnRenamed("pos", "book_pos")
+
+
 def books_typed(
     spark: SparkSession, base_dir: str, table: str | None = None, rejects_table: str | None = None
 ) -> DataFrame:
@@ -326,44 +354,24 @@ def all_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _checked(spark: SparkSession, base_dir: str) -> DataFrame:
-    frames = []
-    for source, table in SOURCES.items():
-        root, record, root_type = ROOTS[source]
-        docs = landing_table(spark, base_dir, table).withColumn("source", F.lit(source))
-        frames.append(
-            parse_documents(docs, root, root_type, ("source", "doc_id", "location", "path", "arrived_at")).select(
-                "source",
-                "doc_id",
-                "location",
-                "path",
-                "arrived_at",
-                F.col("doc.ok").alias("ok"),
-                F.col("doc.reason").alias("reason"),
-                F.col("doc.root_tag").alias("root_tag"),
-                n_items(F.col("doc.root")[record]).alias("n_records"),
-            )
-        )
-    return reduce(DataFrame.unionByName, frames)
-
-
 def xml_parse_column(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per file: whether it parsed, its root tag and its record count."""
-    rows = _checked(spark, base_dir)
-    return rows.select(
-        "source",
-        "doc_id",
-        "ok",
-        "root_tag",
-        F.when(F.col("ok"), F.col("n_records")).cast("int").alias("n_records"),
-    )
+    """Per file: whether it parsed, its root tag and how many records of its kind are directly under the root."""
+    rows = document_summaries(all_landing(spark, base_dir).select("source", "doc_id", "xml"))
+    counts = F.from_json("children", "map<string,int>")
+    n_records = F.lit(0)
+    for kind, (_, record, _) in ROOTS.items():
+        n_records = F.when(F.col("source") == kind, F.coalesce(F.try_element_at(counts, F.lit(record)), F.lit(0))).otherwise(n_records)
+    ok = F.col("error").isNull()
+    return rows.select("source", "doc_id", ok.alias("ok"), "root_tag", F.when(ok, n_records).alias("n_records"))
 
 
 def xml_quarantine(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Broken files of every landing table, with the reason."""
-    rows = _checked(spark, base_dir).where(~F.col("ok")).select(
-        "source", "doc_id", "location", "path", "arrived_at", "reason"
-    )
+    blank = F.coalesce("xml", F.lit("")).rlike(r"^\s*$").alias("blank")
+    docs = all_landing(spark, base_dir).select("source", "doc_id", "location", "path", "arrived_at", blank, "xml")
+    rows = document_summaries(docs).where("error IS NOT NULL")
+    reason = F.when(F.col("blank"), "empty").otherwise("malformed").alias("reason")
+    rows = rows.select("source", "doc_id", "location", "path", "arrived_at", reason)
     if table:
         return write_table(rows, table)
     return rows

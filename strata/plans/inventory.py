@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.reshape import zip_lists
 from strata.operators.shred import dotted_rows, leaf_rows, path_summaries
 from strata.plans.documents import all_landing, parse_kind
 from strata.sources.landing import landing_table
@@ -52,19 +53,12 @@ def flatten_dotted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zip_sibling_lists(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pair sibling lists of each catalog by position: ids, authors and titles of its books.
+    """Pair the authors and the titles of each catalog by position.
 
-    Uses ``arrays_zip`` and fails the job when the lists differ in length, as
-    Spark would otherwise pad the shorter ones with NULLs.
+    Each list holds the elements that the catalog really has, so one that lacks
+    an author or a title has lists of different lengths. That fails the job:
+    paired on, every book after the gap would get another one's author.
     """
-    from strata.operators.reshape import zip_lists
-
     parsed = parse_kind(landing_table(spark, base_dir, "book_docs"), "books").where(F.col("doc.ok"))
-    books = F.col("doc.root.book")
-    lists = parsed.select(
-        "doc_id",
-        F.transform(books, lambda b: b["@id"]).alias("book_id"),
-        F.transform(books, lambda b: b["author"]).alias("author"),
-        F.transform(books, lambda b: b["title"]).alias("title"),
-    )
-    return zip_lists(lists, ["book_id", "author", "title"], keep=["doc_id"])
+    lists = parsed.select("doc_id", *(F.array_compact(F.col(f"doc.root.book.{f}")).alias(f) for f in ("author", "title")))
+    return zip_lists(lists, ["author", "title"], keep=["doc_id"])

@@ -153,8 +153,11 @@ def daily_usage_batch(batch: DataFrame, batch_id: int, latest_table: str, usage_
         usage.select("servicepointchannelid", "total_kwh", "n_values", "n_missing", "day").write.mode(
             "overwrite"
         ).format("parquet").partitionBy("day").saveAsTable(usage_table)
-    else:
-        overwrite_partitions(usage, usage_table)
+        return
+    overwrite_partitions(usage, usage_table)
+    # A correction can leave a day without any reading, which no overwrite removes. There is a row for each such date.
+    for emptied in touched.join(usage.select("day").distinct(), "day", "left_anti").collect():
+        spark.sql(f"ALTER TABLE {usage_table} DROP IF EXISTS PARTITION (day = DATE'{emptied.day}')")
 
 
 def meter_daily_usage_stream(spark: SparkSession, folder: str, usage_table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,11 +1,14 @@
 """Well-formedness verdicts and typed parsing of single documents."""
 
+import pytest
 import xmltree
 from conftest import landing
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from strata.functions.xmldoc import first_start_tag, parse_document
-from strata.plans import schemas
+from strata.operators.records import document_summaries
+from strata.plans import documents, inventory, schemas
 
 # Made-up documents, several deliberately broken.
 CASES = [
@@ -69,3 +72,28 @@ def test_leaves_stay_strings(spark):
     assert row.b["genre"] == ""
     assert row.b["author"] is None
     assert row.b["title"] == " A \n B "
+
+
+def test_scan_takes_any_root_and_names_as_written(spark):
+    files = [
+        (1, "<library><book id='007'><title x='1'>A &amp; B</title><price>12E3</price></book><Book/><book><title>x</title><title> y </title></book></library>"),
+        (2, "<catalog><shelf><book/></shelf></catalog>"),
+        (3, "<catalog><book>"),
+    ]
+    docs = landing(spark, files)
+    found = documents.scan_records(docs, "book", ["id"], ["title", "price"], rejects_table="scan_rejects")
+    assert sorted(map(tuple, found.collect())) == [(1, 0, "007", "A & B", "12E3"), (1, 1, None, "y", None)]
+    assert [r.doc_id for r in spark.table("scan_rejects").collect()] == [3]
+    with pytest.raises(PySparkException, match="f3.xml"):
+        documents.scan_records(docs, "book", ["id"], ["title"], fail_on_broken=True).collect()
+    summaries = {r.doc_id: (r.root_tag, r.children) for r in document_summaries(docs.select("doc_id", "xml")).collect()}
+    assert summaries == {1: ("library", '{"book":2,"Book":1}'), 2: ("catalog", '{"shelf":1}'), 3: (None, None)}
+
+
+def test_sibling_lists_of_different_lengths_fail(spark, tmp_path):
+    book = "<book><author>a{0}</author><title>t{0}</title></book>"
+    landing(spark, [(1, f"<catalog>{book.format(1)}{book.format(2)}</catalog>")]).write.parquet(f"{tmp_path}/even/book_docs.parquet")
+    landing(spark, [(1, f"<catalog>{book.format(1)}<book><title>t2</title></book></catalog>")]).write.parquet(f"{tmp_path}/odd/book_docs.parquet")
+    assert sorted(map(tuple, inventory.zip_sibling_lists(spark, f"{tmp_path}/even").collect())) == [(1, 0, "a1", "t1"), (1, 1, "a2", "t2")]
+    with pytest.raises(PySparkException, match="differ in length"):
+        inventory.zip_sibling_lists(spark, f"{tmp_path}/odd").collect()
