@@ -202,6 +202,41 @@ def meter_usage_forecast(
     return predicted
 
 
+# Closed months -----------------------------------------------------------------
+
+
+def month_corrections(chans: DataFrame, days_open: int = 3) -> DataFrame:
+    """What files that came after a month was closed for billing changed in it, per channel.
+
+    A month closes ``days_open`` days after its end. A day's closed total comes from
+    the files that had arrived by then, its final total from all; days are compared
+    after rounding to six decimals.
+    """
+    start = F.to_date(wall_clock(F.col("ch")["@StartDate"]))
+    closes = F.date_add(F.add_months(F.trunc(start, "month"), 1), days_open).cast("timestamp_ntz")
+    closed, final = (
+        daily_usage(meter.latest_readings(files)).select("servicepointchannelid", "day", F.col("total_kwh").alias(name))
+        for files, name in ((chans.where(F.col("arrived_at") < closes), "closed"), (chans, "final"))
+    )
+    days = closed.join(final, ["servicepointchannelid", "day"], "full_outer")
+    differ = ~F.round("closed", 6).eqNullSafe(F.round("final", 6))
+    found = days.groupBy(F.trunc("day", "month").alias("month"), "servicepointchannelid").agg(
+        F.sum("closed").alias("closed_kwh"),
+        F.sum("final").alias("final_kwh"),
+        F.count_if(differ).cast("int").alias("n_days_changed"),
+        F.count_if(differ & F.col("closed").isNull()).cast("int").alias("n_days_added"),
+        F.count_if(differ & F.col("final").isNull()).cast("int").alias("n_days_lost"),
+    )
+    change = F.round(F.coalesce("final_kwh", F.lit(0.0)) - F.coalesce("closed_kwh", F.lit(0.0)), 6).alias("change_kwh")
+    columns = ["month", "servicepointchannelid", "closed_kwh", "final_kwh", change, "n_days_changed", "n_days_added", "n_days_lost"]
+    return found.where("n_days_changed > 0").select(columns)
+
+
+def meter_closed_month_corrections(spark: SparkSession, base_dir: str, days_open: int = 3) -> DataFrame:
+    """Late changes to months already closed for billing."""
+    return month_corrections(without_registers(_channels(spark, base_dir)), days_open)
+
+
 # Outages -----------------------------------------------------------------------
 
 

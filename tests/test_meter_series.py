@@ -81,6 +81,39 @@ def test_coincident_peak(spark, data_dir, docs):
     assert all(found[k][0] == v[0] and found[k][1:] == pytest.approx(v[1:]) for k, v in expected.items())
 
 
+def daily_totals(docs):
+    """Total and channel by day of the chosen deliveries, null where no value is a number."""
+    found = defaultdict(list)
+    for _, _, name, start, ch in latest_channels(docs, registers=False):
+        for s in bruteforce.sets_of(ch):
+            found[name, start.date()] += [bruteforce.number(r.attrs.get("VALUE")) for r in bruteforce.readings_of(s)]
+    totals = {key: [v for v in values if v is not None] for key, values in found.items()}
+    return {key: round(sum(values), 6) if values else None for key, values in totals.items()}
+
+
+def test_closed_month_corrections(spark, data_dir, docs):
+    final, expected = daily_totals(docs), defaultdict(lambda: [[], [], 0, 0, 0])
+    for month in (3, 4, 5):
+        close = datetime(2026, month + 1, 4)
+        closed = daily_totals([d for d in docs if d[1] < close])
+        for name, day in final.keys() | closed.keys():
+            if day.month == month:
+                before, after, own = closed.get((name, day)), final.get((name, day)), expected[date(2026, month, 1), name]
+                own[0].append(before)
+                own[1].append(after)
+                own[2] += before != after
+                own[3] += before != after and before is None
+                own[4] += before != after and after is None
+    sums = {k: [sum(filter(None, v)) if any(x is not None for x in v) else None for v in own[:2]] + own[2:] for k, own in expected.items() if own[2]}
+    found = {tuple(r)[:2]: r for r in meter_series.meter_closed_month_corrections(spark, data_dir).collect() if r.month.year == 2026 and 3 <= r.month.month <= 5}
+    assert found and found.keys() == sums.keys()
+    for key, (before, after, *counts) in sums.items():
+        r = found[key]
+        assert [r.closed_kwh, r.final_kwh] == [pytest.approx(v, abs=1e-4) if v is not None else None for v in (before, after)]
+        assert r.change_kwh == pytest.approx((after or 0) - (before or 0), abs=1e-4)
+        assert [r.n_days_changed, r.n_days_added, r.n_days_lost] == counts
+
+
 def spans(days: dict[str, set[date]], share: float):
     first, last = min(min(d) for d in days.values()), max(max(d) for d in days.values())
     calendar = [first + timedelta(k) for k in range((last - first).days + 1)]
