@@ -238,7 +238,7 @@ def stage(records: DataFrame, limit: float = DEFAULT_MEASURE_LIMIT, subtrees: bo
       measure, so statuses 0 and 1 become measures and values of 2 or more
       are lost.
 
-    The unnests are stacked generators on the same row; there is no join and no
+    The unnests take place within the channel's row; there is no join and no
     shuffle. ``subtrees`` adds the two interval-set subtrees to every row.
     """
     one_set = _at("record", "ContiguousIntervalSets", "ContiguousIntervalSet")
@@ -266,11 +266,16 @@ def stage(records: DataFrame, limit: float = DEFAULT_MEASURE_LIMIT, subtrees: bo
         lambda i: F.map_values(F.map_filter(F.from_json(i, _ENTRIES), lambda k, _: k.startswith("@"))),
     )
     measures = F.transform(F.flatten(attributes), lambda v: number_or_null(v, NUMBER_WITH_EXPONENT))
-    unnested = (
-        channel.select(*kept, F.filter(measures, lambda m: m < limit).alias("measures"), F.filter(periods, lambda b: b["mon_start"].isNotNull()).alias("periods"))
-        .select(*kept, "measures", F.inline("periods"))
-        .select(*kept, "mon_start", "mon_end", F.explode("measures").alias("the_measure"))
+    found = channel.select(
+        *kept,
+        F.filter(measures, lambda m: m < limit).alias("measures"),
+        F.filter(periods, lambda b: b["mon_start"].isNotNull()).alias("periods"),
     )
+    # One generator for all pairs, so that a row with its subtrees is copied once.
+    pairs = F.transform(
+        "periods", lambda b: F.transform("measures", lambda m: F.struct(m.alias("the_measure"), b["mon_start"].alias("mon_start"), b["mon_end"].alias("mon_end")))
+    )
+    unnested = found.select(*kept, F.inline(F.flatten(pairs)))
     columns = ["doc_id", "reading_startdate", "reading_enddate", "ch_timezone", "servicepointchannelid"]
     columns += ["contig_interval_sets", "contig_interval_set"] if subtrees else []
     return unnested.select(*columns, "the_measure", "mon_start", "mon_end")
