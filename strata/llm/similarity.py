@@ -3,14 +3,17 @@
 Equal shingle sets are one node from the start. The others are found through
 index lists: a set appears in the lists of its first few shingles only, in an
 order that puts frequent shingles last, and two sets above the threshold always
-share one of those lists. Two kinds of skipping keep long lists cheap:
-
-* lists are sorted by set size and first compared along their length only, each
-  set with the one before it. Sets too far apart in size are skipped by
-  position;
-* what that finds answers for the rest. A set that is already grouped with a
-  highly similar one needs no comparison with the other members of its group,
-  so the second look takes only pairs whose groups still differ.
+share one of those lists. Three kinds of skipping keep the lists cheap:
+
+* of lists with the same members, such as those of a passage that the same texts
+  share, one is kept;
+* a list is cut into blocks by set size. Only equal and neighbouring blocks can
+  hold similar sets, the others are skipped by position;
+* a first look compares each set only with the one before it and with the list's
+  hub, the set found in most lists. What that finds answers for the rest: a set
+  that is already grouped with a highly similar one needs no comparison with the
+  other members of its group, so the second look takes only pairs whose groups
+  still differ.
 
 A list of thousands of near copies thus costs about as many comparisons as it
 has members. Before two sets are compared whole, a small parity map of each
@@ -20,6 +23,7 @@ are told apart without reading them again.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from operator import add
@@ -29,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import stored, table, text_or_empty
+from strata.llm.common import discard, stored, table, text_or_empty
 from strata.llm.components import components
 from strata.llm.words import SPACED, Words, chunks, mixed, words
 
@@ -170,6 +174,30 @@ def _shared(posts: DataFrame, percent: int) -> DataFrame:
     return ranged.sortWithinPartitions("shingle", "n_shingles", "node").mapInArrow(keep, "shingle long, n_shingles long, node long")
 
 
+def _different(posts: DataFrame) -> DataFrame:
+    """One of all index lists with the same members, as the others would only give the same pairs again."""
+    members = (F.count("*").alias("n"), F.bit_xor("node").alias("x"), F.bit_xor(F.xxhash64("node")).alias("y"))
+    lists = posts.groupBy("shingle").agg(*members).where("n > 1")
+    return posts.join(lists.groupBy("n", "x", "y").agg(F.min("shingle").alias("shingle")), "shingle", "left_semi")
+
+
+def _with_hub(posts: DataFrame) -> DataFrame:
+    """Pairs of each set in a list and the list's hub, the set that is in most lists.
+
+    A text from which many near copies were made shares more lists than any copy,
+    as each copy has changes of its own. Copies too different from each other thus
+    still meet in the text between them.
+    """
+    lists = posts.join(posts.groupBy("node").agg(F.count("*").alias("lists")), "node")
+    hubs = lists.groupBy("shingle").agg(F.max(F.struct("lists", "node")).alias("hub"))
+    return _ordered(posts.join(hubs, "shingle").select(F.col("node").alias("a"), F.col("hub.node").alias("b")))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Each pair of different nodes once, the smaller one first."""
+    return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _beside(posts: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that stand next to each other in a list sorted by size."""
 
@@ -184,8 +212,7 @@ def _beside(posts: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"a": pairs[0], "b": pairs[1]})
 
     ranged = posts.select("shingle", "n_shingles", "node").repartitionByRange("shingle", "n_shingles", "node")
-    found = ranged.sortWithinPartitions("shingle", "n_shingles", "node").mapInArrow(pair, "a long, b long")
-    return found.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return _ordered(ranged.sortWithinPartitions("shingle", "n_shingles", "node").mapInArrow(pair, "a long, b long"))
 
 
 def _may_be_similar(m: str, x: str, n: str, y: str, percent: int) -> Column:
@@ -197,6 +224,22 @@ def _may_be_similar(m: str, x: str, n: str, y: str, percent: int) -> Column:
     return (100 * F.least(m, n) >= percent * F.greatest(m, n)) & ((100 + percent) * odd <= (100 - percent) * (F.col(m) + F.col(n)))
 
 
+def _across(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a list, are not in one group yet and may be similar.
+
+    A block is a little wider than the largest ratio of two similar sets' sizes, so
+    the larger set is in the smaller one's block or in the next.
+    """
+    block = F.floor(F.ln("n_shingles") / math.log(101 / percent))
+    own = [F.col(c) for c in ("shingle", "node", "group", "id", "n_shingles", "parity")]
+    smaller = lists.select(*own, F.explode(F.array(block, block + 1)).alias("block")).toDF("shingle", *"agimx", "block")
+    larger = lists.select(*own, block.alias("block")).toDF("shingle", *"bhjny", "block")
+    in_order = (F.col("m") < F.col("n")) | ((F.col("m") == F.col("n")) & (F.col("a") < F.col("b")))
+    apart = in_order & (F.col("g") != F.col("h")) & _may_be_similar("m", "x", "n", "y", percent)
+    same = (smaller["shingle"] == larger["shingle"]) & (smaller["block"] == larger["block"])
+    return smaller.join(larger, same & apart).select("a", "b", "i", "j").distinct()
+
+
 def _similar(pairs: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
     """Those pairs of nodes ``a`` and ``b`` whose whole sets overlap enough; ``i`` and ``j`` are ids of rows with these sets."""
     pairs = stored(pairs, "close-pairs")
@@ -226,7 +269,9 @@ def group_similar(rows: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     sets = stored(shingle_sets(rows, n, percent), "shingle-sets")
     full = sets.where("n_shingles > 0")
     firsts = full.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("firsts").alias("firsts"))
-    posts = stored(_shared(firsts.select("node", "n_shingles", F.explode("firsts").alias("shingle")), percent), "shingle-lists")
+    lists = stored(_shared(firsts.select("node", "n_shingles", F.explode("firsts").alias("shingle")), percent), "shingle-lists")
+    posts = stored(_different(lists), "different-lists")
+    discard(lists)
     about = full.join(posts.select("node").distinct(), "node", "left_semi").groupBy("node")
     about = stored(
         about.agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")), "list-nodes"
@@ -234,17 +279,14 @@ def group_similar(rows: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     first = about.select(F.col("node").alias("a"), F.col("id").alias("i"), F.col("n_shingles").alias("m"), F.col("parity").alias("x"))
     second = about.select(F.col("node").alias("b"), F.col("id").alias("j"), F.col("n_shingles").alias("n"), F.col("parity").alias("y"))
-    beside = _beside(posts, percent).join(first, "a").join(second, "b").where(_may_be_similar("m", "x", "n", "y", percent))
-    near = stored(_similar(beside.select("a", "b", "i", "j"), rows, n, percent), "similar-neighbours")
+    likely = _beside(posts, percent).union(_with_hub(posts)).distinct()
+    likely = likely.join(first, "a").join(second, "b").where(_may_be_similar("m", "x", "n", "y", percent))
+    near = stored(_similar(likely.select("a", "b", "i", "j"), rows, n, percent), "similar-neighbours")
 
     grouped = posts.select("shingle", "node").join(components(near), "node", "left").withColumn("group", F.coalesce("component", "node"))
     split = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     open_ = stored(grouped.join(split.select("shingle"), "shingle").join(about, "node").drop("component"), "open-lists")
-    left = open_.select("shingle", *(F.col(c).alias(k) for c, k in zip(("node", "group", "id", "n_shingles", "parity"), "agimx")))
-    right = open_.select("shingle", *(F.col(c).alias(k) for c, k in zip(("node", "group", "id", "n_shingles", "parity"), "bhjny")))
-    apart = (left["shingle"] == right["shingle"]) & (F.col("g") < F.col("h")) & _may_be_similar("m", "x", "n", "y", percent)
-    rest = left.join(right, apart).select("a", "b", "i", "j").distinct()
-    links = near.union(_similar(rest, rows, n, percent))
+    links = near.union(_similar(_across(open_, percent), rows, n, percent))
 
     named = full.select("id", "node").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))

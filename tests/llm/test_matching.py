@@ -68,6 +68,27 @@ def test_groups_equal_those_of_all_pairs(spark, n, percent):
     assert group_similar(rows.limit(0), n, percent).collect() == []
 
 
+def test_far_copies_of_one_text_and_texts_sharing_a_passage_are_told_apart(spark):
+    """Copies differ by up to twice their distance from the text they were made of; the passage alone links nothing."""
+    rng = random.Random(8)
+    base, passage = ([f"{kind}{rng.randrange(10**6)}" for _ in range(120)] for kind in "bp")
+    copies = []
+    for _ in range(60):
+        copy = list(base)
+        for at in rng.sample(range(5, 115, 5), rng.randrange(1, 3)):
+            copy[at] = f"c{rng.randrange(10**6)}"
+        copies.append(copy)
+    others = [passage + [f"o{rng.randrange(10**6)}" for _ in range(rng.randrange(60, 90))] for _ in range(40)]
+    texts = [" ".join(t) for t in [base, *copies, *others]]
+    sets = [{t[k : k + 5] for k in range(len(t) - 4)} for t in (tuple(text.split()) for text in texts)]
+    near = lambda x, y: 100 * len(x & y) >= 80 * len(x | y)
+    assert all(near(sets[0], s) for s in sets[1:61]) and not all(near(sets[1], s) for s in sets[2:61])
+    assert not any(near(x, y) for k, x in enumerate(sets[61:]) for y in sets[61 + k + 1 :])
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = {r.id: r.component_id for r in group_similar(rows).collect()}
+    assert found == {i: 0 if i < 61 else i for i in range(len(texts))}
+
+
 def test_repeated_strings_are_cut_to_the_byte(spark):
     rng = random.Random(5)
     letters = lambda n: "".join(rng.choices("abcdé \n", k=n))
