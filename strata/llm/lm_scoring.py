@@ -180,7 +180,8 @@ def score_texts(rows: DataFrame, training: DataFrame) -> DataFrame:
     model's, ``base_score`` that of words drawn independently by their counts plus
     one. ``n_tokens`` counts words and the end, ``n_known`` those that occur in
     training, ``train_tokens`` all tokens of training. Null texts are empty: only
-    their end is scored. Without any training text all words are unseen.
+    their end is scored. Without any training text all words are unseen. Repeated
+    rows each get their scores. Columns of ``rows`` named like a result are replaced.
     """
     training = training.select(text_or_empty().alias("text"), F.pmod(F.xxhash64("text"), F.lit(sum(ROUNDS))).alias("turn"))
     counts = stored(word_counts(training.select("text")), "word-counts")
@@ -228,7 +229,8 @@ def score_texts(rows: DataFrame, training: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *values.values()], names=[*kept, *values])
 
     kinds_of = "n_tokens long, _known long, _base double, _score double, _missed array<long>"
-    kept = rows.drop("text", "n_tokens", "_known", "_base", "_score", "_missed", "_row")
+    results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    kept = rows.drop("text", *results, "_known", "_base", "_score", "_missed", "_row")
     schema = T.StructType([*kept.schema.fields, *T.StructType.fromDDL(kinds_of).fields])
     scored = kept.columns
     found = rows.select(*scored, text_or_empty().alias("text")).mapInArrow(score, schema)

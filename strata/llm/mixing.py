@@ -49,7 +49,9 @@ def mix_sources(
     inside. ``order`` names the columns that tell rows apart; the order is
     random by their hash, the same in every run. Rows of size 0 take no words;
     they come along once for each full epoch. An empty table gives no rows.
+    Columns of ``rows`` named like one of the four results are replaced.
     """
+    rows = rows.drop("source_size", "target", "taken", "copies")
     spark = rows.sparkSession
     # One row for each source, whose weights are set by hand.
     sizes = {r.source: r.total for r in rows.groupBy("source").agg(F.sum("size").alias("total")).collect()}

@@ -43,6 +43,8 @@ def test_mix_takes_each_budget_exactly(spark):
         assert all(r.taken <= 3 * r.size and abs(r.copies * r.size - r.taken) <= r.size for r in own)
     assert sorted(map(str, found)) == sorted(map(str, mix_sources(docs.repartition(5), ["doc_id"]).collect()))
     assert mix_sources(docs.limit(0), ["doc_id"]).collect() == []
+    clashing = docs.withColumns({c: F.lit("old") for c in ("source_size", "target", "taken", "copies")})
+    assert sorted(map(str, found)) == sorted(map(str, mix_sources(clashing, ["doc_id"]).collect()))
 
 
 def test_capacity_is_the_smallest_of_all_cuts():

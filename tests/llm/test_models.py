@@ -74,7 +74,11 @@ def test_scores_of_whole_texts(spark, monkeypatch):
     unseen = [r for r in found if 200 <= r.doc_id < 240]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
     assert lm_scoring.score_texts(rows.limit(0), training).collect() == []
-    assert lm_scoring.score_texts(rows.limit(3), training.limit(0)).count() == 3
+    results = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    clashing = rows.limit(3).selectExpr("*", *(f"'old' AS {c}" for c in results))
+    untrained = lm_scoring.score_texts(clashing, training.limit(0))
+    assert untrained.columns == ["doc_id", *results] and all(r.train_tokens == 0 for r in untrained.collect())
+    assert untrained.count() == 3
 
 
 def test_vector_search_recall_copies_and_unusable_vectors(spark):
