@@ -26,7 +26,7 @@ from strata.functions.text import SIGNED_DECIMAL, number_or_null
 from strata.functions.values import render_json
 from strata.plans import meter, schemas
 from strata.plans.documents import book_records, stock_records
-from strata.plans.layers import LAYERS, drop_tables, layer_names, table_exists, unique_name, write_table
+from strata.plans.layers import LAYERS, drop_tables, layer_names, table_exists, unique_name, write_repeated_values, write_table
 from strata.session import checkpoint_root
 from strata.sources.landing import landing_table, select_location, xml_files
 
@@ -117,7 +117,8 @@ def run_meter_job(
             "stage": lambda: meter.stage(records, limit, subtrees=stage_subtrees),
         }
         for layer, name in names.items():
-            report.rows[layer] = write_table(build[layer](), name).count()
+            write = write_repeated_values if layer == "stage" and stage_subtrees else write_table
+            report.rows[layer] = write(build[layer](), name).count()
     finally:
         drop_tables(spark, [shared, whole])
     if "stage" not in names:

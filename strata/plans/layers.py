@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.upsert import current_version
+from strata.session import session_setting
 
 LAYERS = ("raw", "flat", "stage")
 
@@ -36,7 +37,21 @@ def unique_name(base: str) -> str:
     return f"{base}_{uuid.uuid4().hex[:10]}"
 
 
-def write_table(df: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
+# Room for the distinct values of a column in one part of a Parquet file, so that long repeated ones are stored once.
+_DISTINCT_VALUES = {"parquet.dictionary.page.size": str(64 << 20)}
+
+
+def write_repeated_values(df: DataFrame, name: str) -> DataFrame:
+    """:func:`write_table` for rows that repeat large VARIANT values.
+
+    Spark would split each value into columns and so encode every field of
+    every copy. Kept whole, a value is stored once and referred to by its copies.
+    """
+    with session_setting(df.sparkSession, "spark.sql.variant.inferShreddingSchema", "false"):
+        return write_table(df, name, **_DISTINCT_VALUES)
+
+
+def write_table(df: DataFrame, name: str, file_format: str = "parquet", **options: str) -> DataFrame:
     """Create or replace table ``name`` with ``df`` and return the table as written.
 
     Re-running under the same name replaces the content and schema; nothing
@@ -46,7 +61,7 @@ def write_table(df: DataFrame, name: str, file_format: str = "parquet") -> DataF
     """
     spark = df.sparkSession
     new = unique_name(f"{name}_new")
-    df.write.format(file_format).saveAsTable(new)
+    df.write.format(file_format).options(**options).saveAsTable(new)
     drop_tables(spark, [name])
     spark.sql(f"ALTER TABLE {quote(new)} RENAME TO {quote(name)}")
     return spark.table(name)
