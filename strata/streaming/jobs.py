@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.upsert import merge_latest
-from strata.session import overwrite_partitions, replace_partition
+from strata.session import overwrite_partitions, replace_partition, saved
 from strata.plans import meter
 from strata.plans.documents import book_fields, book_records, parse_kind, stock_records, stock_symbol
 from strata.functions.text import SIGNED_DECIMAL, blank_to_null, number_or_null, wall_clock
@@ -138,7 +138,7 @@ def daily_usage_batch(batch: DataFrame, batch_id: int, latest_table: str, usage_
     """Merge a micro-batch's channel-days into the latest-delivery table, then
     recompute the daily totals of the days it touched."""
     spark = batch.sparkSession
-    occ = _occurrence_totals(meter.channels(meter.parse_meter(batch)))
+    occ = saved(_occurrence_totals(meter.channels(meter.parse_meter(batch))), "usage-batch")
     latest = merge_latest(
         occ, latest_table, ["servicepointchannelid", "reading_startdate"], ["arrived_at", "doc_id", "neg_pos"], partition_by="day"
     )
