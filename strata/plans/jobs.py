@@ -26,7 +26,7 @@ from strata.functions.text import SIGNED_DECIMAL, number_or_null
 from strata.functions.values import render_json
 from strata.plans import meter, schemas
 from strata.plans.documents import book_records, stock_records
-from strata.plans.layers import LAYERS, drop_tables, layer_names, table_exists, unique_name, write_repeated_values, write_table
+from strata.plans.layers import LAYERS, drop_tables, layer_names, table_exists, unique_name, write_whole_values, write_table
 from strata.session import checkpoint_root
 from strata.sources.landing import landing_table, select_location, xml_files
 
@@ -79,10 +79,10 @@ def run_meter_job(
     named storage location. A broken file is left out and listed in
     ``quarantine_table`` if one is named; ``fail_on_broken`` ends the run instead.
 
-    The raw layer holds each Channel whole, with fields that no schema names, and
-    the stage layer is unnested from that. What several layers need is written
-    once and dropped at the end. Raw and flat are dropped once stage is written;
-    the returned rows are read from the stage table, which stays.
+    The raw layer holds each Channel whole, with fields that no schema names. The
+    other layers are read from it, so each file is parsed once. Raw and flat are
+    dropped once stage is written; the returned rows are read from the stage
+    table, which stays.
 
     Only the ``layers`` asked for are built.
 
@@ -93,10 +93,7 @@ def run_meter_job(
     """
     names = {layer: name for layer, name in layer_names(base_table, run_time, run_id).items() if layer in layers}
     docs = _landing(spark, files, location)
-    parsed, shared = meter.parse_meter(docs), unique_name(f"{base_table}_parsed")
-    records, whole = meter.channel_records(docs.select("doc_id", "xml")), unique_name(f"{base_table}_whole")
-    if {"raw", "stage"} <= set(layers):
-        records = write_table(records, whole)
+    parsed, shared = meter.parse_meter(docs, sets=False), unique_name(f"{base_table}_parsed")
     if quarantine_table or fail_on_broken:
         parsed = write_table(parsed, shared)
     try:
@@ -109,18 +106,20 @@ def run_meter_job(
                 ),
                 quarantine_table,
             )
-        chans = meter.channels(parsed)
-        report = RunReport(tables=dict(names))
-        build = {
-            "raw": lambda: records.select("doc_id", "channel_pos", F.parse_json("record").alias("channels_channel")),
-            "flat": lambda: meter.flat(chans, subtrees=True),
-            "stage": lambda: meter.stage(records, limit, subtrees=stage_subtrees),
-        }
-        for layer, name in names.items():
-            write = write_repeated_values if layer == "stage" and stage_subtrees else write_table
-            report.rows[layer] = write(build[layer](), name).count()
     finally:
-        drop_tables(spark, [shared, whole])
+        drop_tables(spark, [shared])
+    report = RunReport(tables=dict(names))
+    channels = meter.raw(meter.channel_records(docs.select("doc_id", "xml")))
+    build = {
+        "raw": lambda: channels,
+        "flat": lambda: meter.flat_layer(channels),
+        "stage": lambda: meter.stage(channels, limit, subtrees=stage_subtrees),
+    }
+    for layer, name in names.items():
+        written = write_whole_values(build[layer](), name, repeated=layer == "stage")
+        report.rows[layer] = written.count()
+        if layer == "raw":
+            channels = written
     if "stage" not in names:
         return report
     if drop_intermediates:

@@ -41,14 +41,15 @@ def unique_name(base: str) -> str:
 _DISTINCT_VALUES = {"parquet.dictionary.page.size": str(64 << 20)}
 
 
-def write_repeated_values(df: DataFrame, name: str) -> DataFrame:
-    """:func:`write_table` for rows that repeat large VARIANT values.
+def write_whole_values(df: DataFrame, name: str, repeated: bool = False) -> DataFrame:
+    """:func:`write_table` for rows with large VARIANT values.
 
-    Spark would split each value into columns and so encode every field of
-    every copy. Kept whole, a value is stored once and referred to by its copies.
+    Spark would split each value into columns, encode every field of every copy
+    and put the values together again when they are read. Here they are kept
+    whole. With ``repeated``, equal values are stored once and referred to.
     """
     with session_setting(df.sparkSession, "spark.sql.variant.inferShreddingSchema", "false"):
-        return write_table(df, name, **_DISTINCT_VALUES)
+        return write_table(df, name, **(_DISTINCT_VALUES if repeated else {}))
 
 
 def write_table(df: DataFrame, name: str, file_format: str = "parquet", **options: str) -> DataFrame:

@@ -85,6 +85,18 @@ def test_flat_counts(spark):
     assert got == {(1, 0): (1, 3), (2, 0): (1, 1), (3, 0): (2, 3), (4, 0): (0, 0), (5, 0): (1, 2), (5, 1): (1, 0)}
 
 
+def test_the_flat_layer_counts_every_element_and_keeps_subtrees(spark):
+    empty = doc(CHANNEL.format(reg="false", spc="F:1", sets=sets("<ContiguousIntervalSet/>") + sets("<ContiguousIntervalSet/>", one_set([("1", "2")]))))
+    docs = landing(spark, [*DOCS, (7, empty)])
+    layer = meter.flat_layer(meter.channel_records(docs))
+    flat = meter.flat(meter.channels(meter.parse_meter(docs)))
+    assert sorted(map(str, layer.select(*flat.columns).collect())) == sorted(map(str, flat.collect()))
+    got = {(r[0], r[1]): r[2:] for r in layer.selectExpr("doc_id", "channel_pos", "to_json(contig_interval_set)", "to_json(reading)").collect()}
+    assert json.loads(got[2, 0][1]) == {"@VALUE": "0.7", "@STATUSREF": "2"}
+    # Two sets are a list, past which a path leads nowhere.
+    assert len(json.loads(got[3, 0][0])) == 2 and got[3, 0][1] is None
+
+
 def test_latest_version_prefers_last_arrival(spark):
     chans = meter.channels(meter.parse_meter(landing(spark, DOCS)))
     latest = meter.latest_channels(chans).select("doc_id", "channel_pos").collect()

@@ -8,6 +8,7 @@ from conftest import landing
 from pyspark.sql import functions as F
 from strata.operators.upsert import merge_latest
 from strata.plans import meter
+from strata.plans.jobs import run_meter_job
 from strata.plans.layers import unique_name
 from strata.streaming.jobs import daily_usage_batch
 from test_stage_table import FILE
@@ -43,3 +44,17 @@ def test_merges_keep_no_uncompressed_copy(spark, monkeypatch):
     merge_latest(rows, name, ["k"], ["at"], "day")
     merge_latest(rows.where("k = 1").selectExpr("k", "at + 1 AS at", "'c' AS v", "day"), name, ["k"], ["at"], "day")
     assert sorted(tuple(r) for r in spark.table(name).select("k", "at", "v").collect()) == [(1, 2, "c"), (2, 1, "b")]
+
+
+def test_the_meter_job_reads_each_file_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(xml):
+        read.add(1)
+        return xml
+
+    files = landing(spark, [(1, FILE), (2, FILE)]).withColumn("xml", counted.asNondeterministic()("xml"))
+    report = run_meter_job(files.sparkSession, files, unique_name("job_once"), preview=None)
+    assert report.rows == {"raw": 2, "flat": 2, "stage": 180}
+    assert read.value == 2

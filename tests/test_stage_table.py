@@ -27,3 +27,12 @@ def test_subtrees_are_on_every_row_but_stored_once(spark):
             continue
         columns = {parts.row_group(0).column(i).path_in_schema for i in range(parts.num_columns)}
         assert {c for c in columns if c.startswith("contig_interval_set.")} == {"contig_interval_set.value", "contig_interval_set.metadata"}
+
+
+def test_raw_and_flat_values_are_stored_whole(spark):
+    report = jobs.run_meter_job(spark, landing(spark, [(1, FILE)]), "layers_stored", preview=None, drop_intermediates=False)
+    for layer, column in (("raw", "channels_channel"), ("flat", "reading")):
+        for file in spark.table(report.tables[layer]).inputFiles():
+            parts = pq.ParquetFile(file.removeprefix("file:")).metadata
+            columns = {parts.schema.column(i).path for i in range(len(parts.schema))}
+            assert {c for c in columns if c.startswith(f"{column}.")} == {f"{column}.value", f"{column}.metadata"}
