@@ -37,6 +37,9 @@ CASES = [
     "<!DOCTYPE Channels><Channels/>",
     '<?xml version="1.0"?>\n<!-- c --><!DOCTYPE Channels SYSTEM "none.dtd" [<!ELEMENT Channels ANY>]>\n<Channels><Channel/></Channels>',
     "<Channels/><!DOCTYPE Channels>",
+    f"<Channels><Channel/></Channels><!-- {'long ' * 60}</x-->",
+    f"<Channels><Channel/></Channels><?pi {'long ' * 60}</x?>",
+    f"<Channels><Channel/><!-- {'long ' * 60}</Channels>-->",
 ]
 
 

@@ -58,3 +58,9 @@ def test_the_meter_job_reads_each_file_once(spark):
     report = run_meter_job(files.sparkSession, files, unique_name("job_once"), preview=None)
     assert report.rows == {"raw": 2, "flat": 2, "stage": 180}
     assert read.value == 2
+
+
+def test_a_declaration_is_cut_off_once(spark):
+    plan = meter.parse_meter(landing(spark, [(1, FILE)]))._jdf.queryExecution().optimizedPlan().toString()
+    parse = [line for line in plan.splitlines() if "Generate inline" in line]
+    assert len(parse) == 1 and "<!DOCTYPE" not in parse[0]
