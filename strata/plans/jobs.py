@@ -5,8 +5,7 @@ and writes, in order:
 
 * raw: one row per record, the record held as one semi-structured (VARIANT)
   value in the one-or-many view;
-* flat: extracted columns, read from the raw layer by path (books, stocks) or from the typed parse (meter, whose flat layer
-  also keeps the interval-set subtrees);
+* flat: columns read from the raw layer by path; the meter's flat layer also keeps the interval-set subtrees;
 * stage (meter only): the faithful three-way unnest and filter.
 
 Broken files never reach a layer; they can be written to a quarantine table.
