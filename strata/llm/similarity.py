@@ -24,6 +24,7 @@ are told apart without reading them again.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 from operator import add
@@ -129,22 +130,18 @@ def _node(found: np.ndarray) -> int:
     return int(mixed(np.array([total], np.uint64)).view(np.int64)[0])
 
 
-def _contents(rows: DataFrame, n: int) -> DataFrame:
-    """The whole shingle set of each row, by node."""
+def _packed_texts(rows: DataFrame, n: int) -> DataFrame:
+    """Each row's text, compressed, by the node of its shingle set. A set itself would take three times the room."""
 
-    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0)
             for at, end in chunks(texts):
-                sets = list(shingles(words(texts[at:end], SPACED), n))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "node": pa.array([_node(s) for s in sets], pa.int64()),
-                        "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                    }
-                )
+                nodes = [_node(found) for found in shingles(words(texts[at:end], SPACED), n)]
+                packed = [zlib.compress(text.as_buffer(), 1) for text in texts[at:end]]
+                yield pa.RecordBatch.from_pydict({"node": pa.array(nodes, pa.int64()), "packed": pa.array(packed, pa.binary())})
 
-    return rows.select("text").mapInArrow(list_all, "node long, shingles array<long>")
+    return rows.select("text").mapInArrow(pack, "node long, packed binary")
 
 
 def _shared(posts: DataFrame, percent: int) -> DataFrame:
@@ -240,20 +237,36 @@ def _across(lists: DataFrame, percent: int) -> DataFrame:
     return smaller.join(larger, same & apart).select("a", "b", "i", "j").distinct()
 
 
+def _overlapping(pairs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those pairs ``a`` and ``b`` whose packed texts ``x`` and ``y`` have enough shingles in common."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similar = []
+            for both in zip(batch.column("x"), batch.column("y")):
+                texts = pa.array([zlib.decompress(text.as_buffer()) for text in both], pa.binary())
+                x, y = shingles(words(texts, SPACED), n)
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                similar.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    return pairs.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+
+
 def _similar(pairs: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
     """Those pairs of nodes ``a`` and ``b`` whose whole sets overlap enough; ``i`` and ``j`` are ids of rows with these sets."""
     pairs = stored(pairs, "close-pairs")
     wanted = stored(pairs.select(F.col("i").alias("id")).union(pairs.select("j")).distinct(), "wanted-texts")
-    wanted = F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted
-    sets = stored(_contents(rows.join(wanted, rows["id"].eqNullSafe(wanted["id"]), "left_semi"), n), "shingle-contents")
-    shared = F.size(F.array_intersect("x", "y"))
-    return (
+    few = F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted
+    texts = stored(_packed_texts(rows.join(few, rows["id"].eqNullSafe(few["id"]), "left_semi"), n), "packed-texts")
+    both = (
         pairs.select("a", "b")
-        .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-        .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared))
-        .select("a", "b")
+        .join(texts.select(F.col("node").alias("a"), F.col("packed").alias("x")), "a")
+        .join(texts.select(F.col("node").alias("b"), F.col("packed").alias("y")), "b")
     )
+    found = stored(_overlapping(both, n, percent), "similar-pairs")
+    discard(pairs, wanted, texts)
+    return found
 
 
 def group_similar(rows: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -281,12 +294,13 @@ def group_similar(rows: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     second = about.select(F.col("node").alias("b"), F.col("id").alias("j"), F.col("n_shingles").alias("n"), F.col("parity").alias("y"))
     likely = _beside(posts, percent).union(_with_hub(posts)).distinct()
     likely = likely.join(first, "a").join(second, "b").where(_may_be_similar("m", "x", "n", "y", percent))
-    near = stored(_similar(likely.select("a", "b", "i", "j"), rows, n, percent), "similar-neighbours")
+    near = _similar(likely.select("a", "b", "i", "j"), rows, n, percent)
 
     grouped = posts.select("shingle", "node").join(components(near), "node", "left").withColumn("group", F.coalesce("component", "node"))
     split = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     open_ = stored(grouped.join(split.select("shingle"), "shingle").join(about, "node").drop("component"), "open-lists")
     links = near.union(_similar(_across(open_, percent), rows, n, percent))
+    discard(posts, about, open_)
 
     named = full.select("id", "node").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))

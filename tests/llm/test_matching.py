@@ -3,12 +3,15 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from strata.llm import repeats
 from strata.llm.decontamination import find_passages
 from strata.llm.similarity import group_similar
+from strata.session import checkpoint_root
 
 FOLD = {c: c + 32 for c in range(65, 91)}
 
@@ -68,6 +71,19 @@ def test_groups_equal_those_of_all_pairs(spark, n, percent):
     assert group_similar(rows.limit(0), n, percent).collect() == []
 
 
+def test_texts_that_were_compared_leave_the_scratch_folder(spark):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(20):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(3000)]
+        texts += [" ".join(base), " ".join([*base, "end"])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    scratch = Path(urlparse(checkpoint_root(spark)).path)
+    before = set(scratch.rglob("*.parquet"))
+    assert {r.id: r.component_id for r in group_similar(rows, 3, 90).collect()} == {i: i - i % 2 for i in range(40)}
+    assert sum(f.stat().st_size for f in set(scratch.rglob("*.parquet")) - before if f.is_file()) < sum(map(len, texts)) / 2
+
+
 def test_far_copies_of_one_text_and_texts_sharing_a_passage_are_told_apart(spark):
     """Copies differ by up to twice their distance from the text they were made of; the passage alone links nothing."""
     rng = random.Random(8)
