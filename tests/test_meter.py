@@ -110,3 +110,12 @@ def test_intervals_split_declared_period(spark):
     starts = [r.interval_start.strftime("%H:%M") for r in rows]
     assert starts == ["00:00", "08:00", "16:00"]
     assert rows[-1].interval_end.strftime("%d %H:%M") == "09 00:00"
+
+
+def test_readings_of_any_kind_are_counted(spark):
+    """Lists with texts, nulls and lists among the readings, as well as lone readings; the values are made up."""
+    counts = {'[1, "a", null, {"x": 1}, [2]]': 5, '["true", true]': 2, "[]": 0, '{"@VALUE": "1"}': 1, '"text"': 1}
+    record = '{{"ContiguousIntervalSets": {{"ContiguousIntervalSet": {{"Readings": {{"Reading": {}}}}}}}}}'
+    records = spark.createDataFrame([(k, 0, record.format(r)) for k, r in enumerate(counts)], "doc_id long, channel_pos int, record string")
+    found = {r.doc_id: r.n_readings for r in meter.flat_layer(meter.raw(records)).select("doc_id", "n_readings").collect()}
+    assert found == dict(enumerate(counts.values()))
